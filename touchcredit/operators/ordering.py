@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.schemas import JOURNEY_ORDER
+from touchcredit.session import materialize
 
 PIECE = ("conv_id", "_part")
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -63,11 +64,10 @@ def with_journey_positions(journeys: DataFrame, order: Iterable[str] = JOURNEY_O
     """
     order = list(order)
     spark = journeys.sparkSession
-    ranged = (
+    ranged = materialize(
         journeys.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     ranged = ranged.select(
         *[c for c in ranged.columns if c != "_rid"],
@@ -149,11 +149,10 @@ def global_offsets(df: DataFrame, order: list[str], weight: str) -> DataFrame:
         df.schema.fields
         + [T.StructField("_part", T.IntegerType()), T.StructField("_before_in_part", T.LongType())]
     )
-    scanned = (
+    scanned = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(_running_in_partition(weight), schema)
-        .checkpoint(eager=True)
     )
     totals = sorted(
         (r["_part"], r["n"]) for r in scanned.groupBy("_part").agg(F.sum(weight).alias("n")).collect()

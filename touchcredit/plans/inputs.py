@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.operators.journeys import build_journeys
 from touchcredit.operators.model import phase_shares, redistribute
 from touchcredit.operators.touchpoints import position_journeys
+from touchcredit.operators.responses import first_offers
 from touchcredit.schemas import (
-    CHANNEL_REPORT, CONVERSIONS, SCORER_RESPONSES, SESSION_COSTS, SESSION_SOURCES, STORED_CREDIT,
+    CREDIT_OFFERS, CHANNEL_REPORT, CONVERSIONS, SCORER_RESPONSES, SESSION_COSTS, SESSION_SOURCES, STORED_CREDIT,
 )
 from touchcredit.sources import conform as C
 from touchcredit.sources.store import read_path, table_exists, table_path
@@ -59,7 +60,14 @@ class Inputs:
 
     @property
     def credit(self) -> DataFrame:
-        return self._credit.kept
+        """Stored credit: the conformed credit table, plus the first offer of
+        every pair that only the streamed scorer responses have credited."""
+        base = self._credit.kept
+        if not self.has(CREDIT_OFFERS):
+            return base
+        pair = ["conv_id", "session_id"]
+        offered = first_offers(self.raw(CREDIT_OFFERS)).select("conv_id", "session_id", "ihc")
+        return base.unionByName(offered.join(base.select(*pair), pair, "left_anti"))
 
     @property
     def report(self) -> DataFrame:

@@ -83,3 +83,22 @@ JOURNEY_COLUMNS = (
 
 # Journey order: order id, session date, session time, session id, all as text.
 JOURNEY_ORDER = ("conv_id", "event_date", "event_time", "session_id")
+
+# Tables the job keeps for itself.
+CREDIT_OFFERS = "scorer_credit_offers"
+RESPONSE_INDEX = "scorer_response_index"
+HOURLY_RESPONSES = "scorer_hourly_counts"
+
+SCHEMAS[CREDIT_OFFERS] = _struct(
+    ("conv_id", _S), ("session_id", _S), ("ihc", _D), ("received_at", T.TimestampNTZType()),
+    ("response_id", T.LongType()), ("position", _I),
+)
+SCHEMAS[RESPONSE_INDEX] = _struct(
+    ("response_id", T.LongType()), ("run_id", T.LongType()), ("batch_id", _I),
+    ("received_at", T.TimestampNTZType()), ("attempts", _I), ("accepted", T.BooleanType()),
+    ("reason", _S), ("status_code", _I), ("error", _S), ("entries", T.LongType()),
+)
+SCHEMAS[HOURLY_RESPONSES] = _struct(
+    ("window_start", T.TimestampNTZType()), ("responses", T.LongType()), ("accepted", T.LongType()),
+    ("rejected", T.LongType()),
+)
