@@ -91,12 +91,14 @@ def with_journey_positions(journeys: DataFrame, order: Iterable[str] = JOURNEY_O
         F.sum("_rows").over(Window.partitionBy("conv_id")).alias("journey_length"),
     )
     joined = ranged.join(pieces, list(PIECE))
-    return joined.select(
+    # Materialised once: every later scan starts from these rows instead of
+    # recomputing the piece table and the join.
+    return materialize(joined.select(
         *[c for c in ranged.columns if c != "_local"],
         (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias("position"),
         F.col("journey_length"),
         (part_start + F.col("_local") + 1).alias("global_position"),
-    )
+    ))
 
 
 def journey_scan(df: DataFrame, values: dict[str, Column], running: bool = True) -> DataFrame:
