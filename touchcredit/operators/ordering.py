@@ -64,8 +64,10 @@ def with_journey_positions(journeys: DataFrame, order: Iterable[str] = JOURNEY_O
     """
     order = list(order)
     spark = journeys.sparkSession
+    # Range bounds are sampled from the input and the rows then shuffled, so the
+    # input is materialised first rather than computed twice.
     ranged = materialize(
-        journeys.repartitionByRange(*order)
+        materialize(journeys).repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
