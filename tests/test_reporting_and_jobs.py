@@ -178,3 +178,25 @@ def test_retries_follow_the_script():
         assert got[0] == expect[0] and got[1] == expect[1]
         assert (got[2] is None) == (expect[2] is None)
         assert waits == [5.0] * (got[0] - 1)
+
+
+def test_run_records_set_aside_rows_once(spark, scratch_dir):
+    sessions = [("s1", "u1", DAY, "10:00:00", "Organic", 1, 0, 1), ("s1", "u1", DAY, "10:00:00", "organic", 1, 0, 1),
+                ("s2", "u1", DAY, "11:00:00", None, 0, 1, 1), ("s3", "u2", DAY, "12:00:00", "Social", 1, 1, 0)]
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), sessions=sessions)
+    jobs.run_attribution(spark, root)
+    jobs.run_attribution(spark, root)
+    q = jobs.record_quarantine(spark, root).collect()
+    assert sorted((r.table_name, r.reason) for r in q) == [
+        ("session_sources", "conflicting_key"), ("session_sources", "conflicting_key"),
+        ("session_sources", "null_column")]
+    assert all(json.loads(r.row)["session_id"] in ("s1", "s2") for r in q)
+
+
+def test_statistics_job_warns_about_nulls(spark, scratch_dir, caplog):
+    sessions = [("s1", "u1", DAY, "10:00:00", "Organic", None, 0, 1), ("s3", "u2", DAY, "12:00:00", "Social", 1, 1, 0)]
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), sessions=sessions)
+    with caplog.at_level("WARNING"):
+        stats = jobs.run_journey_stats(spark, root).first()
+    assert "holder_engagement has 1 NULL" in caplog.text
+    assert stats.total_conversions == 1

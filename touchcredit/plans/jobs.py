@@ -25,7 +25,8 @@ from touchcredit.operators.scoring import score_batches
 from touchcredit.operators.touchpoints import format_touchpoints, position_journeys
 from touchcredit.plans.inputs import Inputs
 from touchcredit.schemas import (
-    CHANNEL_REPORT, CONVERSIONS, RESPONSE_INDEX, SCHEMAS, SESSION_SOURCES, STORED_CREDIT,
+    CHANNEL_REPORT, CONVERSIONS, INPUT_QUARANTINE, RESPONSE_INDEX, SCHEMAS, SESSION_SOURCES,
+    STORED_CREDIT,
 )
 from touchcredit.session import materialize
 from touchcredit.sources.archive import archive_responses, next_response_id
@@ -76,6 +77,30 @@ def append_attribution(spark: SparkSession, root: str, incoming: DataFrame) -> D
     )
 
 
+def record_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Append the input rows that conformance sets aside to ``input_quarantine``
+    (table, reason, the row as JSON), each distinct row once across runs."""
+    i = Inputs(spark, root)
+    parts = [
+        (SESSION_SOURCES, i._sessions.quarantine), (CONVERSIONS, i._conversions.quarantine),
+        ("session_costs", i._costs.quarantine), (STORED_CREDIT, i._credit.quarantine),
+    ]
+    rows = None
+    for name, q in parts:
+        cols = [c for c in q.columns if c != "reason"]
+        part = q.select(F.lit(name).alias("table_name"), "reason",
+                        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"))
+        rows = part if rows is None else rows.unionByName(part)
+    if table_exists(spark, root, INPUT_QUARANTINE):
+        seen = read_path(spark, table_path(root, INPUT_QUARANTINE), INPUT_QUARANTINE)
+        rows = rows.join(seen, ["table_name", "reason", "row"], "left_anti")
+    rows = materialize(rows)
+    if rows.take(1):
+        append_rows(rows, root, INPUT_QUARANTINE)
+    return read_path(spark, table_path(root, INPUT_QUARANTINE), INPUT_QUARANTINE) \
+        if table_exists(spark, root, INPUT_QUARANTINE) else rows
+
+
 def upsert_channel_report(spark: SparkSession, root: str, fresh: DataFrame) -> DataFrame:
     """Merge fresh report rows into the stored report (same key replaces, the rest stays)."""
     stored = read_path(spark, table_path(root, CHANNEL_REPORT), CHANNEL_REPORT)
@@ -116,6 +141,7 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
     """
     bounds = check_date_range(start_date, end_date)
     ensure_tables(spark, root).collect()
+    record_quarantine(spark, root)
     i = Inputs(spark, root)
     journeys = i.journeys(*(bounds or (None, None)))
     todo = journeys.join(i.credit.select("conv_id").distinct(), "conv_id", "left_anti")
@@ -231,6 +257,7 @@ def run_attribution_external(spark: SparkSession, root: str, scorer: Callable[[s
     check_date_range(start_date, end_date)
     scoring.setdefault("whole_journeys", True)
     ensure_tables(spark, root).collect()
+    record_quarantine(spark, root)
     score_and_archive(spark, root, scorer, start_date=start_date, end_date=end_date,
                       only_uncredited=True, **scoring)
     ingest_scorer_responses(spark, root)

@@ -88,6 +88,7 @@ JOURNEY_ORDER = ("conv_id", "event_date", "event_time", "session_id")
 CREDIT_OFFERS = "scorer_credit_offers"
 RESPONSE_INDEX = "scorer_response_index"
 HOURLY_RESPONSES = "scorer_hourly_counts"
+INPUT_QUARANTINE = "input_quarantine"
 
 SCHEMAS[CREDIT_OFFERS] = _struct(
     ("conv_id", _S), ("session_id", _S), ("ihc", _D), ("received_at", T.TimestampNTZType()),
@@ -102,3 +103,4 @@ SCHEMAS[HOURLY_RESPONSES] = _struct(
     ("window_start", T.TimestampNTZType()), ("responses", T.LongType()), ("accepted", T.LongType()),
     ("rejected", T.LongType()),
 )
+SCHEMAS[INPUT_QUARANTINE] = _struct(("table_name", _S), ("reason", _S), ("row", _S))

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files once nothing refers to them, so runs do not pile up data.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
