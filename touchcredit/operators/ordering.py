@@ -12,7 +12,8 @@ journey to one task. Instead:
   executor is lost;
 * each (order, partition) piece is a bounded group; a small table of pieces
   gives every piece its carry from the pieces before it, and the journey totals;
-* per-partition row counts (one number per partition) give global positions.
+* per-partition row counts (one row per partition, broadcast) give global
+  positions without bringing anything to the driver.
 
 Running sums use windows over (order, partition) pieces, so sums never mix
 journeys and keep full double precision.
@@ -35,19 +36,16 @@ PIECE = ("conv_id", "_part")
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _starts_column(part_totals: list[tuple[int, int]]) -> Column:
-    """Column giving, for each row's ``_part``, the total of all earlier partitions."""
-    size = max((p for p, _ in part_totals), default=-1) + 1
-    per_part = [0] * size
-    for part, n in part_totals:
-        per_part[part] = int(n or 0)
-    starts, running = [], 0
-    for n in per_part:
-        starts.append(running)
-        running += n
-    if not starts:
-        return F.lit(0).cast("long")
-    return F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_part") + 1)
+def partition_starts(totals: DataFrame, value: str) -> DataFrame:
+    """``_part`` and ``_start``: the sum of ``value`` over all earlier partitions.
+
+    ``totals`` has one row per partition, so the window below sorts at most as
+    many rows as there are partitions, and the result is safe to broadcast.
+    """
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select(
+        "_part", F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long").alias("_start")
+    ))
 
 
 def _piece_window() -> Window:
@@ -79,11 +77,7 @@ def with_journey_positions(journeys: DataFrame, order: Iterable[str] = JOURNEY_O
     pieces = ranged.groupBy(*PIECE).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_local").alias("_first")
     )
-    # One count per partition: bounded by the partition count, safe to bring to the driver.
-    part_rows = sorted(
-        (r["_part"], r["n"]) for r in pieces.groupBy("_part").agg(F.sum("_rows").alias("n")).collect()
-    )
-    part_start = _starts_column(part_rows)
+    starts = partition_starts(pieces.groupBy("_part").agg(F.sum("_rows").alias("n")), "n")
     by_order = Window.partitionBy("conv_id").orderBy("_part")
     pieces = pieces.select(
         *PIECE, "_first",
@@ -92,14 +86,14 @@ def with_journey_positions(journeys: DataFrame, order: Iterable[str] = JOURNEY_O
         ).alias("_before"),
         F.sum("_rows").over(Window.partitionBy("conv_id")).alias("journey_length"),
     )
-    joined = ranged.join(pieces, list(PIECE))
+    joined = ranged.join(pieces, list(PIECE)).join(starts, "_part")
     # Materialised once: every later scan starts from these rows instead of
     # recomputing the piece table and the join.
     return materialize(joined.select(
         *[c for c in ranged.columns if c != "_local"],
         (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias("position"),
         F.col("journey_length"),
-        (part_start + F.col("_local") + 1).alias("global_position"),
+        (F.col("_start") + F.col("_local") + 1).alias("global_position"),
     ))
 
 
@@ -158,8 +152,7 @@ def global_offsets(df: DataFrame, order: list[str], weight: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .mapInPandas(_running_in_partition(weight), schema)
     )
-    totals = sorted(
-        (r["_part"], r["n"]) for r in scanned.groupBy("_part").agg(F.sum(weight).alias("n")).collect()
+    starts = partition_starts(scanned.groupBy("_part").agg(F.sum(weight).alias("n")), "n")
+    return scanned.join(starts, "_part").select(
+        *df.columns, (F.col("_start") + F.col("_before_in_part")).alias("offset"), "_part"
     )
-    start = _starts_column(totals)
-    return scanned.select(*df.columns, (start + F.col("_before_in_part")).alias("offset"), "_part")
