@@ -11,16 +11,19 @@ of failing or silently keeping them:
 
 Kept values are verbatim: nothing is trimmed, case-folded or parsed.
 
-Each table costs one shuffle on its key: the rows are hash-partitioned by key,
-repeats are dropped inside those partitions, and a key window over the same
-partitioning counts the variants left, so no further exchange is needed.
+The kept rows cost one shuffle on the key: the smallest and largest variant of
+each key are aggregated map-side first, so even a row copied a billion times
+costs one entry in the shuffle, and they are equal exactly when the key has a
+single distinct row. The kept rows come out hash-partitioned by key, so a
+later join on that key (costs to sessions, for instance) needs no further
+exchange.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.schemas import (
@@ -47,11 +50,22 @@ def _any_null(columns: tuple[str, ...]) -> Column:
 def conform(raw: DataFrame, key: tuple[str, ...], required: tuple[str, ...]) -> Conformed:
     """Split ``raw`` into one verbatim row per valid key and the set-aside rows with a reason."""
     columns = raw.columns
+    rest = [c for c in columns if c not in key]
     has_null = _any_null(required)
-    distinct = raw.where(~has_null).repartition(*key).dropDuplicates()
-    variants = distinct.withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    kept = variants.where(F.col("_variants") == 1).select(*columns)
-    conflicts = variants.where(F.col("_variants") > 1).select(*columns, F.lit(CONFLICTING_KEY).alias("reason"))
+    clean = raw.where(~has_null)
+    # Smallest and largest variant of each key: equal exactly when all its rows
+    # are copies of one row. Both are partial aggregates with constant state, so
+    # copies collapse map-side and no key's rows pile up in one task.
+    variant = F.struct(*[F.col(c) for c in rest])
+    spread = clean.groupBy(*key).agg(F.min(variant).alias("_lo"), F.max(variant).alias("_hi"))
+    kept = spread.where(F.col("_lo") == F.col("_hi")).select(
+        *key, *[F.col("_lo")[c].alias(c) for c in rest]
+    ).select(*columns)
+    conflicting = spread.where(F.col("_lo") != F.col("_hi")).select(*key)
+    conflicts = (
+        clean.dropDuplicates().join(conflicting, list(key), "left_semi")
+        .select(*columns, F.lit(CONFLICTING_KEY).alias("reason"))
+    )
     nulls = raw.where(has_null).dropDuplicates().select(*columns, F.lit(NULL_COLUMN).alias("reason"))
     return Conformed(kept, nulls.unionByName(conflicts))
 
