@@ -40,9 +40,16 @@ def attributed_sessions(sessions: DataFrame, costs: DataFrame, credit: DataFrame
     c = credit.select("conv_id", "session_id", "ihc").join(
         conversions.select("conv_id", "revenue"), "conv_id", "left"
     )
-    return s.join(c, "session_id", "left").select(
-        "session_id", "channel_name", "event_date", "cost", "conv_id", "ihc", "revenue"
+    cols = ["session_id", "channel_name", "event_date", "cost", "conv_id", "ihc", "revenue"]
+    # An inner join plus the uncredited sessions, rather than a left join: a
+    # session credited by very many orders can then be split across tasks.
+    credited = s.join(c, "session_id").select(*cols)
+    uncredited = s.join(c.select("session_id").distinct(), "session_id", "left_anti").select(
+        "session_id", "channel_name", "event_date", "cost",
+        F.lit(None).cast("string").alias("conv_id"), F.lit(None).cast("double").alias("ihc"),
+        F.lit(None).cast("double").alias("revenue"),
     )
+    return credited.unionByName(uncredited)
 
 
 def credit_per_session(credit: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def touched_report_dates(new_credit: DataFrame, sessions: DataFrame) -> DataFram
 
 def unattributed_spend(sessions: DataFrame, costs: DataFrame, credit: DataFrame) -> DataFrame:
     """Per (channel_name, date): sessions that no credit row names, and their cost."""
-    uncredited = sessions.join(credit.select("session_id"), "session_id", "left_anti")
+    uncredited = sessions.join(credit.select("session_id").distinct(), "session_id", "left_anti")
     s = attach_session_cost(uncredited.select("session_id", "channel_name", "event_date"), costs)
     return s.groupBy(F.col("channel_name"), F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"),

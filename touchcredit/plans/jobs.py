@@ -164,7 +164,7 @@ def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
     responses = i.responses
     record_responses(spark, root, responses)
     chosen = S.first_offers(S.credit_offers(responses)).select(*PAIR, "ihc")
-    raw_pairs = i.raw(STORED_CREDIT).select(*PAIR)
+    raw_pairs = i.raw(STORED_CREDIT).select(*PAIR).distinct()
     new = materialize(
         chosen.join(i.credit.select(*PAIR), PAIR, "left_anti").join(raw_pairs, PAIR, "left_anti")
     )

@@ -313,4 +313,4 @@ def orders_to_score(spark: SparkSession, root: str, start_date: str | None = Non
     per = i.journeys(start_date, end_date).groupBy("conv_id").agg(
         F.first("conv_date").alias("conv_date"), F.count(F.lit(1)).alias("sessions")
     )
-    return per.join(i.credit.select("conv_id"), "conv_id", "left_anti")
+    return per.join(i.credit.select("conv_id").distinct(), "conv_id", "left_anti")
