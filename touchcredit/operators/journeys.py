@@ -190,12 +190,14 @@ def journey_stats(journeys: DataFrame) -> DataFrame:
     )
 
 
-def approx_journey_stats(journeys: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Journey statistics with distinct orders and users estimated by HyperLogLog++."""
+def approx_journey_stats(journeys: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Journey statistics with distinct orders and users estimated by HyperLogLog sketches."""
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
     return journeys.agg(
         F.count(F.lit(1)).alias("total_sessions"),
-        F.approx_count_distinct("conv_id", rsd).cast("double").alias("approx_conversions"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        estimate("conv_id").alias("approx_conversions"),
+        estimate("user_id").alias("approx_users"),
     ).select(
         "total_sessions", "approx_conversions", "approx_users",
         F.try_divide(F.col("total_sessions").cast("double"), F.col("approx_conversions"))

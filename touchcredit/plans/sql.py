@@ -467,3 +467,23 @@ SELECT coalesce(sc.channel_name, mc.channel_name) AS channel_name,
   coalesce(scorer_ihc, 0) AS scorer_ihc, coalesce(model_ihc, 0) AS model_ihc,
   coalesce(scorer_ihc, 0) - coalesce(model_ihc, 0) AS difference
 FROM sc FULL OUTER JOIN mc ON sc.channel_name = mc.channel_name"""
+
+JOURNEY_NULL_AUDIT = f"""
+WITH
+rc AS (SELECT *, {_TS_ORDER} AS conv_datetime FROM conversions),
+rs AS (SELECT *, {_TS_SESSION} AS session_datetime FROM session_sources),
+rj AS (
+  SELECT rc.conv_id, rc.user_id, rs.session_id, rs.channel_name, rs.holder_engagement,
+         rs.closer_engagement, rs.impression_interaction
+  FROM rc JOIN rs ON rc.user_id = rs.user_id AND rs.session_datetime <= rc.conv_datetime
+  WHERE rc.conv_datetime IS NOT NULL AND rs.session_datetime IS NOT NULL)
+SELECT column_name, true AS present, nulls FROM (
+  UNPIVOT (SELECT count(*) FILTER (WHERE conv_id IS NULL) AS conv_id,
+                  count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+                  count(*) FILTER (WHERE session_id IS NULL) AS session_id,
+                  count(*) FILTER (WHERE channel_name IS NULL) AS channel_name,
+                  count(*) FILTER (WHERE holder_engagement IS NULL) AS holder_engagement,
+                  count(*) FILTER (WHERE closer_engagement IS NULL) AS closer_engagement,
+                  count(*) FILTER (WHERE impression_interaction IS NULL) AS impression_interaction
+           FROM rj)
+  ON COLUMNS(*) INTO NAME column_name VALUE nulls)"""
