@@ -95,7 +95,7 @@ def _hot_users(sessions: DataFrame, hot_sessions: int) -> DataFrame:
     At most (sessions / hot_sessions) rows, so broadcasting it is bounded.
     """
     return (
-        sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_sessions)
         .select("user_id", F.ceil(F.col("_n") / F.lit(hot_sessions)).cast("int").alias("_slices"))
     )
@@ -113,8 +113,9 @@ def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame
     copied to each slice, so no single task receives all of one user's rows.
     """
     conv = conversion_moments(filter_conversion_dates(conversions, start_date, end_date))
-    sess = attach_session_cost(session_moments(sessions), costs)
-    joined = _journey_join(conv, sess, hot_user_sessions)
+    sess = session_moments(sessions)
+    hot = _hot_users(sess.where(F.col("session_datetime").isNotNull()), hot_user_sessions)
+    joined = _journey_join(conv, attach_session_cost(sess, costs), hot_user_sessions, hot)
     return joined.select(
         *[c for c in JOURNEY_COLUMNS if c != "time_to_conv"],
         (F.timestamp_diff("SECOND", F.col("session_datetime"), F.col("conv_datetime")) / 3600.0)
@@ -122,11 +123,18 @@ def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame
     )
 
 
-def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_sessions: int) -> DataFrame:
-    """Equi-join on user_id with the time condition as a residual, hot users sliced."""
+def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_sessions: int,
+                  hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on user_id with the time condition as a residual, hot users sliced.
+
+    ``hot`` may be given when it can be computed from a narrower input; any
+    list gives the same rows, it only decides which users are spread out.
+    """
     conv = conv.where(F.col("conv_datetime").isNotNull() & F.col("user_id").isNotNull())
     sess = sess.where(F.col("session_datetime").isNotNull() & F.col("user_id").isNotNull())
-    hot = F.broadcast(_hot_users(sess, hot_user_sessions))
+    if hot is None:
+        hot = _hot_users(sess, hot_user_sessions)
+    hot = F.broadcast(hot)
     sess = sess.join(hot, "user_id", "left").withColumn(
         "_slice",
         F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
