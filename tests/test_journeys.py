@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import CONVERSIONS, DAY, SESSIONS, frames
 from touchcredit.operators import journeys as J

@@ -1,6 +1,5 @@
 """Skew handling and plan shape: results must not depend on how work is split."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
