@@ -200,3 +200,11 @@ def test_statistics_job_warns_about_nulls(spark, scratch_dir, caplog):
         stats = jobs.run_journey_stats(spark, root).first()
     assert "holder_engagement has 1 NULL" in caplog.text
     assert stats.total_conversions == 1
+
+
+def test_run_without_orders_still_writes_the_report(spark, scratch_dir):
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), conversions=[])
+    rows = jobs.run_attribution(spark, root, output=os.path.join(scratch_dir, "out")).collect()
+    assert len(rows) == 3
+    assert all(r.ihc == 0.0 and r.CPO == float("inf") for r in rows)
+    assert Inputs(spark, root).raw("attribution_customer_journey").count() == 0
