@@ -208,3 +208,12 @@ def test_run_without_orders_still_writes_the_report(spark, scratch_dir):
     assert len(rows) == 3
     assert all(r.ihc == 0.0 and r.CPO == float("inf") for r in rows)
     assert Inputs(spark, root).raw("attribution_customer_journey").count() == 0
+
+
+def test_append_can_skip_conflicts(spark, scratch_dir):
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), credit=[("c1", "s1", 1.0)])
+    rows = spark.createDataFrame([("c2", "s3", 1.0), ("c1", "s1", 1.0), ("c1", "s2", 0.5), ("c1", "s2", 0.4)],
+                                 SCHEMAS["attribution_customer_journey"])
+    r = jobs.append_attribution(spark, root, rows, on_conflict="ignore").first()
+    assert (r.outcome, r.conflicting_pairs, r.rows_after) == ("appended", 2, 2)
+    assert {(x.conv_id, x.session_id) for x in Inputs(spark, root).credit.collect()} == {("c1", "s1"), ("c2", "s3")}

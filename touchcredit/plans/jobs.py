@@ -48,29 +48,36 @@ def run_journey_stats(spark: SparkSession, root: str) -> DataFrame:
     return journey_stats(i.journeys())
 
 
-def append_attribution(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame:
-    """Append credit rows all or nothing.
+def append_attribution(spark: SparkSession, root: str, incoming: DataFrame,
+                       on_conflict: str = "error") -> DataFrame:
+    """Append credit rows to the stored credit.
 
     A conflicting pair is one already stored or offered twice in ``incoming``
-    (rows with a NULL field are ignored). With any conflict nothing is
-    written. Returns one row: ``outcome``, ``conflicting_pairs``, ``rows_after``.
+    (rows with a NULL field are ignored). With ``on_conflict="error"`` any
+    conflict means nothing is written; with ``"ignore"`` the conflicting pairs
+    are skipped and the rest appended, which makes replays harmless. Returns
+    one row: ``outcome``, ``conflicting_pairs``, ``rows_after``.
     """
+    if on_conflict not in ("error", "ignore"):
+        raise ValueError("on_conflict must be 'error' or 'ignore'")
     i = Inputs(spark, root)
     rows = materialize(incoming.select(*PAIR, "ihc").where(
         F.col("conv_id").isNotNull() & F.col("session_id").isNotNull() & F.col("ihc").isNotNull()
     ))
     stored = materialize(i.credit.select(*PAIR))
     offered_twice = rows.groupBy(*PAIR).count().where(F.col("count") > 1).select(*PAIR)
-    already = rows.select(*PAIR).join(stored, PAIR, "left_semi")
-    conflicts = offered_twice.unionByName(already).distinct().count()
+    already = rows.select(*PAIR).distinct().join(stored, PAIR, "left_semi")
+    conflicting = materialize(offered_twice.unionByName(already).distinct())
+    conflicts = conflicting.count()
     before = stored.count()
-    if conflicts:
+    if conflicts and on_conflict == "error":
         log.error("Credit not appended: %d conflicting pairs", conflicts)
         outcome, after = "failed", before
     else:
-        added = rows.count()
+        clean = rows.join(conflicting, PAIR, "left_anti")
+        added = clean.count()
         if added:
-            append_rows(rows, root, STORED_CREDIT)
+            append_rows(clean, root, STORED_CREDIT)
         outcome, after = "appended", before + added
     return spark.createDataFrame(
         [(outcome, conflicts, after)], "outcome string, conflicting_pairs bigint, rows_after bigint"
