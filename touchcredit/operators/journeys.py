@@ -174,22 +174,32 @@ def conversion_revenue(journeys: DataFrame) -> DataFrame:
 def journey_stats(journeys: DataFrame) -> DataFrame:
     """The eight summary values of a journey set, as one row.
 
-    Counts are exact. Revenue is taken once per order. With no journeys the
-    counts are 0, ``channels`` is empty and the rest NULL.
+    Counts are exact. Rows are first reduced to one per order (a partial
+    aggregation), from which orders, users and revenue follow without
+    expanding the journey rows for each distinct count. Revenue is taken once
+    per order. With no journeys the counts are 0, ``channels`` is empty and the
+    rest NULL.
     """
+    per_order = journeys.groupBy("conv_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("revenue", ignorenulls=True).alias("_revenue"),
+        F.first("user_id", ignorenulls=True).alias("_user"),
+    )
+    orders = per_order.agg(
+        F.count(F.lit(1)).alias("total_conversions"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_sessions"),
+        F.sum("_revenue").alias("total_revenue"),
+        F.avg("_revenue").alias("avg_revenue_per_conversion"),
+    )
+    users = per_order.select("_user").where(F.col("_user").isNotNull()).distinct().agg(
+        F.count(F.lit(1)).alias("unique_users"))
     rows = journeys.agg(
-        F.count_distinct("conv_id").alias("total_conversions"),
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.count_distinct("user_id").alias("unique_users"),
         F.array_sort(F.collect_set("channel_name")).alias("channels"),
         F.min("event_date").alias("_lo"),
         F.max("event_date").alias("_hi"),
     )
-    revenue = conversion_revenue(journeys).agg(
-        F.sum("revenue").alias("total_revenue"), F.avg("revenue").alias("avg_revenue_per_conversion")
-    )
-    return rows.crossJoin(revenue).select(
-        "total_conversions", "total_sessions", "unique_users",
+    return orders.crossJoin(users).crossJoin(rows).select(
+        "total_conversions", F.col("total_sessions").cast("long").alias("total_sessions"), "unique_users",
         F.try_divide(F.col("total_sessions").cast("double"), F.col("total_conversions"))
         .alias("avg_sessions_per_journey"),
         "channels",
