@@ -156,7 +156,7 @@ def _responses(spark):
         "received_at", F.col("received_at").cast("timestamp_ntz"))
 
 
-def test_response_verdicts(spark):
+def test_response_acceptance_and_reasons(spark):
     r = _responses(spark)
     assert [(x.response_id, x.entries) for x in filter_ok_responses(r).collect()] == [(1, 2)]
     rejects = sorted((x.response_id, x.reason, x.status_code) for x in response_rejects(r).collect())

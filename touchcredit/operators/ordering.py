@@ -138,8 +138,8 @@ def _running_in_partition(weight: str) -> callable:
 
 def global_offsets(df: DataFrame, order: list[str], weight: str) -> DataFrame:
     """Add ``offset``: the sum of integer ``weight`` over all rows before each
-    row in ``order``. Rows are range-partitioned and scanned in place; only one
-    total per partition reaches the driver.
+    row in ``order``. Rows are range-partitioned and scanned in place; the
+    partitions are then combined through one broadcast row per partition.
     """
     schema = T.StructType(
         df.schema.fields

@@ -163,7 +163,7 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
 
 
 def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Load the archived responses: record every response and its verdict,
+    """Load the archived responses: record every response and whether it was accepted,
     append the first offer of every unseen pair to the stored credit, and
     return the stored credit afterwards. Replaying the archive changes nothing.
     """
@@ -181,7 +181,7 @@ def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_index(responses: DataFrame) -> DataFrame:
-    """One row per response with its verdict, the rows of the response index table."""
+    """One row per response with whether it was accepted and why not: the response index rows."""
     parsed = S.parse_responses(S.one_per_response(responses))
     return conform_columns(parsed.select(
         "response_id", "run_id", "batch_id", "received_at", "attempts", "accepted", "reason",
