@@ -19,7 +19,7 @@ def test_hot_users_are_sliced_without_changing_journeys(spark):
     i = Inputs(spark, oracle.data_dir("sf0.001"))
     plain = J.build_journeys(i.conversions, i.sessions, i.costs)
     sliced = J.build_journeys(i.conversions, i.sessions, i.costs, hot_user_sessions=5)
-    hot = J._hot_users(J.session_moments(i.sessions).where("session_datetime IS NOT NULL"), 5).count()
+    hot = J.hot_users(J.session_moments(i.sessions).where("session_datetime IS NOT NULL"), 5).count()
     assert hot > 0
     cols = ["conv_id", "session_id", "time_to_conv", "cost"]
     assert _sorted(plain, cols) == _sorted(sliced, cols)

@@ -89,10 +89,13 @@ def filter_conversion_dates(conversions: DataFrame, start_date: str | None = Non
     return conversions.where(F.col("conv_date").between(lo, hi) & is_valid_date("conv_date"))
 
 
-def _hot_users(sessions: DataFrame, hot_sessions: int) -> DataFrame:
+def hot_users(sessions: DataFrame, hot_sessions: int = HOT_USER_SESSIONS) -> DataFrame:
     """Users with more than ``hot_sessions`` sessions and the number of join slices each gets.
 
-    At most (sessions / hot_sessions) rows, so broadcasting it is bounded.
+    At most (sessions / hot_sessions) rows, so broadcasting it is bounded. The
+    list only decides which users are spread over several join tasks; any list
+    gives the same journeys, so it can be counted on the raw sessions, which
+    reads a single column.
     """
     return (
         sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -103,7 +106,8 @@ def _hot_users(sessions: DataFrame, hot_sessions: int) -> DataFrame:
 
 def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame,
                    start_date: str | None = None, end_date: str | None = None,
-                   hot_user_sessions: int = HOT_USER_SESSIONS) -> DataFrame:
+                   hot_user_sessions: int = HOT_USER_SESSIONS,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Journey rows with the 16 columns of :data:`touchcredit.schemas.JOURNEY_COLUMNS`.
 
     Cost is attached to sessions before the fan-out so the join carries one
@@ -111,10 +115,13 @@ def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame
     condition as a residual. Users with more than ``hot_user_sessions``
     sessions have their sessions hashed over several slices and their orders
     copied to each slice, so no single task receives all of one user's rows.
+    ``hot`` may supply that list (see :func:`hot_users`), for instance counted
+    on the raw sessions; by default it is counted on ``sessions``.
     """
     conv = conversion_moments(filter_conversion_dates(conversions, start_date, end_date))
     sess = session_moments(sessions)
-    hot = _hot_users(sess.where(F.col("session_datetime").isNotNull()), hot_user_sessions)
+    if hot is None:
+        hot = hot_users(sess.where(F.col("session_datetime").isNotNull()), hot_user_sessions)
     joined = _journey_join(conv, attach_session_cost(sess, costs), hot_user_sessions, hot)
     return joined.select(
         *[c for c in JOURNEY_COLUMNS if c != "time_to_conv"],
@@ -133,7 +140,7 @@ def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_sessions: int,
     conv = conv.where(F.col("conv_datetime").isNotNull() & F.col("user_id").isNotNull())
     sess = sess.where(F.col("session_datetime").isNotNull() & F.col("user_id").isNotNull())
     if hot is None:
-        hot = _hot_users(sess, hot_user_sessions)
+        hot = hot_users(sess, hot_user_sessions)
     hot = F.broadcast(hot)
     sess = sess.join(hot, "user_id", "left").withColumn(
         "_slice",

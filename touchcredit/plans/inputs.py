@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.operators.journeys import build_journeys
+from touchcredit.operators.journeys import build_journeys, hot_users
 from touchcredit.operators.model import phase_shares, redistribute
 from touchcredit.operators.touchpoints import position_journeys
 from touchcredit.operators.responses import first_offers
@@ -78,7 +78,9 @@ class Inputs:
         return self.raw(SCORER_RESPONSES)
 
     def journeys(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
-        return build_journeys(self.conversions, self.sessions, self.costs, start_date, end_date)
+        # Hot users are counted on the raw table: one column, no conformance needed.
+        hot = hot_users(self.raw(SESSION_SOURCES).select("user_id"))
+        return build_journeys(self.conversions, self.sessions, self.costs, start_date, end_date, hot=hot)
 
     @cached_property
     def positioned(self) -> DataFrame:
