@@ -42,8 +42,9 @@ class Inputs:
     def _costs(self) -> C.Conformed:
         return C.conform_session_costs(self.raw(SESSION_COSTS))
 
-    @cached_property
+    @property
     def _credit(self) -> C.Conformed:
+        # Not cached: jobs append to this table, and a DataFrame lists its files when made.
         return C.conform_stored_credit(self.raw(STORED_CREDIT))
 
     @property

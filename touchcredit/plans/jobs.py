@@ -115,9 +115,9 @@ def upsert_channel_report(spark: SparkSession, root: str, fresh: DataFrame) -> D
     return read_path(spark, table_path(root, CHANNEL_REPORT), CHANNEL_REPORT)
 
 
-def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+def refresh_report(spark: SparkSession, root: str, inputs: Inputs | None = None) -> DataFrame:
     """Recompute the report over all sessions and all stored credit and upsert it."""
-    i = Inputs(spark, root)
+    i = inputs or Inputs(spark, root)
     fresh = R.channel_daily_report(i.sessions, i.costs, i.credit, i.conversions)
     return upsert_channel_report(spark, root, fresh)
 
