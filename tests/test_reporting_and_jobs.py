@@ -218,3 +218,13 @@ def test_append_can_skip_conflicts(spark, scratch_dir):
     r = jobs.append_attribution(spark, root, rows, on_conflict="ignore").first()
     assert (r.outcome, r.conflicting_pairs, r.rows_after) == ("appended", 2, 2)
     assert {(x.conv_id, x.session_id) for x in Inputs(spark, root).credit.collect()} == {("c1", "s1"), ("c2", "s3")}
+
+
+def test_scan_reads_other_formats_by_column_name(spark, scratch_dir):
+    from touchcredit.sources.store import scan_table
+    root = os.path.join(scratch_dir, "csv")
+    os.makedirs(root)
+    with open(os.path.join(root, "session_costs.csv"), "w") as f:
+        f.write("cost,session_id\n1.5,s1\n,s2\nn/a,s3\n")
+    got = sorted((r.session_id, r.cost) for r in scan_table(spark, root, "session_costs", fmt="csv").collect())
+    assert got == [("s1", 1.5), ("s2", None), ("s3", None)]

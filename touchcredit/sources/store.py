@@ -64,13 +64,26 @@ def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     if fmt == "parquet":
         return read_path(spark, table_path(root, name), name)
     path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        # CSV columns are text and matched by position when a schema is given;
+        # read them as text by header name instead, then cast by name.
+        raw = spark.read.format("csv").option("header", True).option("inferSchema", False)
+        return conform_columns(raw.options(**options).load(path), name)
     return conform_columns(spark.read.format(fmt).schema(SCHEMAS[name]).options(**options).load(path), name)
 
 
 def conform_columns(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast any DataFrame (catalog table, JDBC, CSV) to a table's declared columns."""
+    """Select any DataFrame (catalog table, JDBC, CSV) as a table's declared columns, by name.
+
+    Values that do not convert to the declared type become NULL, so that
+    conformance sets their rows aside instead of failing the job.
+    """
     schema = SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[
+        (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).try_cast(f.dataType))
+        .alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
