@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.ordering import journey_scan
 from touchcredit.operators.touchpoints import required_flag
+from touchcredit.session import materialize
 
 PHASES = ("initializer", "holder", "closer")
 EARLIER = "earlier_sessions_only"
@@ -114,8 +115,9 @@ def redistribute(shares: DataFrame, rules: dict[str, PhaseRule] = DEFAULT_RULES,
             f"_e_{p}",
             (~F.col(f"_d_{p}") & (F.round(F.col(f"{p}_share"), 9) > F.lit(float(r.receive_threshold)))),
         )
-    # Receivers each donor can reach.
-    counted = journey_scan(df, {f"_n_{p}": F.col(f"_e_{p}").cast("long") for p in PHASES})
+    # Receivers each donor can reach. The shares are materialised first, so the
+    # two dependent scans below do not each recompute the share computation.
+    counted = journey_scan(materialize(df), {f"_n_{p}": F.col(f"_e_{p}").cast("long") for p in PHASES})
     for p in PHASES:
         upto, total = F.col(f"_n_{p}_upto"), F.col(f"_n_{p}_total")
         reach = {EARLIER: upto, LATER: total - upto, ANY: total}[rules[p].direction]
@@ -126,7 +128,7 @@ def redistribute(shares: DataFrame, rules: dict[str, PhaseRule] = DEFAULT_RULES,
             .otherwise(F.lit(0.0)),
         )
     # What each receiver gets from the donors that can reach it.
-    gifts = journey_scan(counted, {f"_gs_{p}": F.col(f"_g_{p}") for p in PHASES})
+    gifts = journey_scan(materialize(counted), {f"_gs_{p}": F.col(f"_g_{p}") for p in PHASES})
     out = []
     for p in PHASES:
         upto, total = F.col(f"_gs_{p}_upto"), F.col(f"_gs_{p}_total")
