@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import chat, decontamination, mixing, placement, repetition
+from touchcredit.llm import chat, decontamination, mixing, near_duplicates, placement, repetition
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
@@ -45,3 +45,8 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, repeated passages and the verdict of the quality rules for every document."""
     return repetition.quality_rules(_read(spark, root, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_read(spark, root, "documents"))
