@@ -4,9 +4,8 @@ A document is its runs of five words, each weighted by how often it occurs in
 the text and how rare it is in the corpus. Improved consistent weighted sampling
 draws 64 runs from a document such that two documents draw the same run with a
 probability equal to their weighted Jaccard similarity. Documents that agree in
-all four draws of a band meet in a bucket. Within a bucket nobody is compared with
-everybody: members are compared with a few leaders, and those that resemble none
-of them go on to the next ones. Comparisons use the whole documents.
+all four draws of a band meet in a bucket. The members of a bucket are compared, as
+whole documents, with the bucket's most central member rather than with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.batches import chunks, map_rows, row_key, settle, text_bytes
@@ -179,46 +178,39 @@ def _compare(pairs: DataFrame, threshold: float) -> DataFrame:
     """
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
         for b in batches:
-            keep = [i for i in range(len(b["a"])) if max(similarities(*(
-                (np.frombuffer(b[f"runs_{x}"][i], np.uint32), np.frombuffer(b[f"weights_{x}"][i], np.float32))
-                for x in "ab"))) >= threshold]
-            yield {x: [b[x][i] for i in keep] for x in "ab"}
+            keep = []
+            for i, ends in enumerate(zip(b["runs_key"], b["weights_key"], b["runs_leader"], b["weights_leader"])):
+                x, wx, y, wy = (np.frombuffer(e, t) for e, t in zip(ends, (np.uint32, np.float32) * 2))
+                if max(similarities((x, wx), (y, wy))) >= threshold:
+                    keep.append(i)
+            yield {c: [b[c][i] for i in keep] for c in ("key", "leader")}
 
-    return map_rows(pairs, "a binary, b binary", run)
+    return map_rows(pairs, "key binary, leader binary", run)
 
 
-def _links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame | None:
-    """Links between texts that share a bucket.
+def _leaders(members: DataFrame) -> DataFrame:
+    """The member of each bucket that meets the most others over all its buckets.
 
-    In each round, the members left in a bucket are compared with its first
-    leaders: one in the first round, and eight times as many in each later one.
-    Leaders and the members that resemble one of them are then done with. The order
-    of leaders is the same in all buckets, so that few pairs are compared twice.
+    In a group of edited copies, this is the copy with the fewest edits.
     """
-    links, leaders = None, 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("key"), "key")
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-        first = settle(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-                       .join(sizes, "bucket", "left_semi").select("bucket", F.col("key").alias("leader")))
-        if first.isEmpty():
-            return links
-        met = settle(members.join(first, "bucket"))
-        pairs = (met.where("key != leader").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
-                 .distinct())
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        for x in "ab":
-            pairs = pairs.join(vectors.select(F.col("key").alias(x), F.col("runs").alias(f"runs_{x}"),
-                                              F.col("weights").alias(f"weights_{x}")), x)
-        found = _compare(pairs, threshold)
-        links = settle(found if links is None else found.union(links))
-        both = links.union(links.select("b", "a")).toDF("key", "leader")
-        done = met.join(both, ["key", "leader"], "left_semi").select("bucket", "key").union(
-            first.select("bucket", F.col("leader").alias("key"))).distinct()
-        members = settle(members.join(first.select("bucket").distinct(), "bucket", "left_semi")
-                         .join(done, ["bucket", "key"], "left_anti"))
-        leaders *= 8
+    sizes = settle(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
+    met = settle(members.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("met")))
+    return settle(members.join(met, "key").groupBy("bucket").agg(F.max(F.struct("met", "key")).alias("most"))
+                  .select("bucket", F.col("most.key").alias("leader")))
+
+
+def _links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links between the members of each bucket and its leader.
+
+    Similar texts share about seven buckets, each with a leader of its own, so
+    two of them miss each other only if the leaders of all these buckets
+    resemble just one of the two.
+    """
+    pairs = members.join(_leaders(members), "bucket").where("key != leader").select("key", "leader").distinct()
+    for x in ("key", "leader"):
+        pairs = pairs.join(vectors.select(F.col("key").alias(x), F.col("runs").alias(f"runs_{x}"),
+                                          F.col("weights").alias(f"weights_{x}")), x)
+    return _compare(pairs, threshold)
 
 
 def _classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
@@ -237,13 +229,8 @@ def _classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> D
     if vectors.count() > needed.count():  # rows that are equal throughout
         vectors = settle(vectors.dropDuplicates(["key"]))
     links = _links(met.select("bucket", "key"), vectors, threshold)
-    rows = signed.select("id", "_row", "text_key")
-    if links is None:
-        rows = rows.withColumn("root", F.col("text_key"))
-    else:
-        rows = rows.join(connected_components(links), F.col("text_key") == F.col("node"), "left").withColumn(
-            "root", F.coalesce("root", "text_key"))
-    rows = settle(rows.select("id", "_row", "root"))
+    rows = settle(signed.join(connected_components(links), F.col("text_key") == F.col("node"), "left")
+                  .select("id", "_row", F.coalesce("root", "text_key").alias("root")))
     classes = settle(rows.where("root IS NOT NULL").groupBy("root").agg(
         F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"),
         F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("_least")))

@@ -6,10 +6,13 @@ Each function takes ``(spark, root)``, where ``root`` holds ``documents``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import chat, decontamination, mixing, near_duplicates, placement, repetition
+from touchcredit.llm import chat, decontamination, mixing, near_duplicates, placement, repetition, warc
+from touchcredit.session import checkpoint_dir
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
@@ -50,3 +53,16 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(_read(spark, root, "documents"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The capture history of every page, after a round through WARC archives.
+
+    Pages carry no capture time. Their ids grow in the order of the crawl, so
+    the id counts as seconds since the crawl began.
+    """
+    pages = _read(spark, root, "pages").withColumn("captured_at", F.timestamp_seconds("page_id"))
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(pages, folder)
+    return warc.merge_index(warc.index_runs(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
