@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchcredit.session import materialize
+from touchcredit.session import checkpoint_dir, materialize
 
 BATCH_BYTES = 8_000_000
 
@@ -57,3 +58,10 @@ def settle(df: DataFrame) -> DataFrame:
     shuffle both of its sides, so that adaptive execution can split a hot key.
     """
     return materialize(df)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`settle`, as compressed Parquet: for larger tables, or those read by single columns."""
+    folder = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import chat, decontamination, mixing, near_duplicates, placement, repetition, warc
+from touchcredit.llm import (
+    automaton_dedup, chat, decontamination, main_text, mixing, near_duplicates, placement, repetition, suffix_dedup, warc,
+)
 from touchcredit.session import checkpoint_dir
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -66,3 +68,20 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(pages, folder)
     return warc.merge_index(warc.index_runs(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page as plain text."""
+    pages = _read(spark, root, "pages")
+    found = main_text.extract_text(pages, main_text.train(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that occur in several places, by document."""
+    return suffix_dedup.find_repeated_passages(_read(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return automaton_dedup.remove_repeated_passages(_read(spark, root, "documents")).drop("kept")
