@@ -38,17 +38,18 @@ def merge(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For a text given as word hashes: each anchor's hash and place, and its first and last window."""
-    none = np.zeros(0, np.int64)
+def anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """For a text given as word hashes: each anchor's hash, place, first and last window, and how often it comes there."""
     if len(hashes) < size:
-        return none, none, none, none
+        return (np.zeros(0, np.int64),) * 5
     runs = run_hashes(hashes, ANCHOR)
     windows = np.lib.stride_tricks.sliding_window_view(runs, size - ANCHOR + 1)
     place = windows.argmin(axis=1) + np.arange(len(windows))
-    first = np.flatnonzero(np.r_[True, np.diff(place) != 0])
+    least = runs[place]
+    # A phrase repeated over and over gives the same hash again and again: that is one anchor, at its first place.
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     last = np.r_[first[1:] - 1, len(place) - 1]
-    return runs[place[first]].view(np.int64), place[first], first, last
+    return least[first].view(np.int64), place[first], first, last, 1 + (place[last] != place[first])
 
 
 def _by_text(texts: list[bytes], size: int) -> Iterator[tuple[int, list[bytes], tuple[np.ndarray, ...]]]:
@@ -65,16 +66,17 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
     """For each text, the places of anchors that occur elsewhere, those of very frequent ones apart."""
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, np.ndarray]]:
         for b in batches:
-            found = [(b["_row"][i], a, p) for i, _, (a, p, _, _) in _by_text(b["_text"], size) if len(a)]
+            found = [(b["_row"][i], a, p, n) for i, _, (a, p, _, _, n) in _by_text(b["_text"], size) if len(a)]
             if found:
-                yield {"_row": np.repeat([r for r, _, _ in found], [len(a) for _, a, _ in found]),
-                       "anchor": np.concatenate([a for _, a, _ in found]),
-                       "place": np.concatenate([p for _, _, p in found]).astype(np.int32)}
+                yield {"_row": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
+                       "anchor": np.concatenate([f[1] for f in found]),
+                       "place": np.concatenate([f[2] for f in found]).astype(np.int32),
+                       "n": np.concatenate([f[3] for f in found]).astype(np.int8)}
 
-    every = store(map_rows(texts, "_row long, anchor long, place int", run))
-    often = settle(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    every = store(map_rows(texts, "_row long, anchor long, place int, n byte", run))
+    often = settle(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
                    .select("anchor", (F.col("n") > HOT).alias("hot")))
-    return settle(every.join(often, "anchor").groupBy("_row").agg(
+    return settle(every.drop("n").join(often, "anchor").groupBy("_row").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("place"))).alias("places"),
         F.collect_set(F.when(F.col("hot"), F.col("place"))).alias("hot_places")))
 
@@ -86,7 +88,7 @@ def _pieces(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
         for b in batches:
             out: list[tuple] = []
-            for i, words, (anchor, place, first, last) in _by_text(b["_text"], size):
+            for i, words, (anchor, place, first, last, _) in _by_text(b["_text"], size):
                 normal, hot = set(b["places"][i]), set(b["hot_places"][i])
                 for a, p, s, e in zip(anchor.tolist(), place.tolist(), first.tolist(), last.tolist()):
                     if p in normal:

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 
 from touchcredit.llm.batches import map_rows
-from touchcredit.llm.passages import merge, repeated_ranges
+from touchcredit.llm.passages import ANCHOR, merge, repeated_ranges
 
 LEAST = 50
 
@@ -29,16 +29,20 @@ def _shared(a: list[bytes], b: list[bytes]) -> int:
 def match(pieces: list[tuple[list[bytes], int, int]], size: int) -> list[list[tuple[int, int]]]:
     """For each piece, the matches of at least ``size`` words with its neighbours in suffix order."""
     found = [[(0, len(w))] if n > 1 else [] for w, n, _ in pieces]
-    after = [w[p:] for w, _, p in pieces]
-    before = [w[:p][::-1] for w, _, p in pieces]
+    # A piece holds its anchor several times if it repeats a phrase over and over. Twice
+    # the window is all that a piece has to each side of its anchor otherwise.
+    places = [(i, j) for i, (w, _, p) in enumerate(pieces)
+              for j in range(p, len(w) - ANCHOR + 1) if w[j:j + ANCHOR] == w[p:p + ANCHOR]]
+    after = [pieces[i][0][j:j + 2 * size] for i, j in places]
+    before = [pieces[i][0][max(j - 2 * size, 0):j][::-1] for i, j in places]
     # The words before the anchor, from the right, break ties: so neighbours agree on both sides.
-    for order in (sorted(range(len(pieces)), key=lambda i: (after[i], before[i])),
-                  sorted(range(len(pieces)), key=lambda i: (before[i], after[i]))):
-        for i, j in zip(order, order[1:]):
-            right, left = _shared(after[i], after[j]), _shared(before[i], before[j])
+    for order in (sorted(range(len(places)), key=lambda x: (after[x], before[x])),
+                  sorted(range(len(places)), key=lambda x: (before[x], after[x]))):
+        for a, b in zip(order, order[1:]):
+            right, left = _shared(after[a], after[b]), _shared(before[a], before[b])
             if left + right >= size:
-                for x in (i, j):
-                    found[x].append((pieces[x][2] - left, pieces[x][2] + right))
+                for i, j in (places[a], places[b]):
+                    found[i].append((j - left, j + right))
     return [merge(f) for f in found]
 
 
