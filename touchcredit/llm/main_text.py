@@ -30,7 +30,7 @@ SAMPLE_PAGES = 200
 TRAINING_BLOCKS = 50  # of each page
 LAYOUTS_PER_PAGE = 3
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("head script style noscript template svg iframe object textarea select".split())
+_HIDDEN = frozenset("head title script style noscript template svg iframe object textarea select".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _NAMES = re.compile(r"[a-z]+")

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.llm.batches import settle
+
 SLOT_MEAN = 16.0  # a larger mean is drawn as a sum of draws with at most this mean
+BROADCAST_SOURCES = 50_000  # about 1 KB each
 _TERMS = 96  # beyond it, a Poisson distribution with SLOT_MEAN has less than 2^-53 left
 
 
@@ -70,7 +73,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     ``copy`` is replaced. See :func:`repetition_rates` for the weights.
     """
     keep = [c for c in docs.columns if c.lower() != "copy"]
-    rates = _with_distribution(repetition_rates(docs, weights, temperature, source_col, text_col))
+    rates = settle(_with_distribution(repetition_rates(docs, weights, temperature, source_col, text_col)))
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
     row = F.xxhash64(F.lit(seed), F.col(id_col).isNull(), F.col(id_col),
                      F.when(F.col(id_col).isNull(), F.col(text_col)))
     copies = F.aggregate(
