@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from touchcredit.llm.batches import chunks, map_rows, text_bytes
 
+SORTED_BYTES = 2_000_000  # of text at a time; sorting takes about 100 times as much memory
 SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))  # bytes that continue a UTF-8 character
@@ -142,7 +143,7 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
     """
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
         for b in batches:
-            for part in chunks(b["_text"]):
+            for part in chunks(b["_text"], SORTED_BYTES):
                 yield {"_id": [b["_id"][i] for i in part]} | measure([b["_text"][i] for i in part], limits)
 
     rows = docs.select(docs[id_col].alias("_id"), text_bytes(text_col).alias("_text"))
@@ -155,7 +156,7 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), text_col: str = "text"
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
         for b in batches:
             texts = [(t or "").encode() for t in b[text_col]]
-            for part in chunks(texts):
+            for part in chunks(texts, SORTED_BYTES):
                 kept = measure([texts[i] for i in part], limits)["kept"]
                 yield {c: [v[i] for i, k in zip(part, kept) if k] for c, v in b.items()}
 
