@@ -63,5 +63,5 @@ def settle(df: DataFrame) -> DataFrame:
 def store(df: DataFrame) -> DataFrame:
     """Like :func:`settle`, as compressed Parquet: for larger tables, or those read by single columns."""
     folder = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)

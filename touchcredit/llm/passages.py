@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.batches import chunks, map_rows, row_key, settle, store, text_bytes
+from touchcredit.llm.batches import chunks, map_rows, row_key, store, text_bytes
 from touchcredit.llm.hashing import run_hashes, word_hashes
 
 ANCHOR = 6
@@ -74,9 +74,9 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
                        "n": np.concatenate([f[3] for f in found]).astype(np.int8)}
 
     every = store(map_rows(texts, "_row long, anchor long, place int, n byte", run))
-    often = settle(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    often = store(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
                    .select("anchor", (F.col("n") > HOT).alias("hot")))
-    return settle(every.drop("n").join(often, "anchor").groupBy("_row").agg(
+    return store(every.drop("n").join(often, "anchor").groupBy("_row").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("place"))).alias("places"),
         F.collect_set(F.when(F.col("hot"), F.col("place"))).alias("hot_places")))
 
@@ -139,8 +139,8 @@ def repeated_ranges(docs: DataFrame, size: int, matcher: Matcher, id_col: str, t
     texts = docs.select(row_key(id_col, text_col).alias("_row"), docs[id_col].alias("id"), text_bytes(text_col).alias("_text"))
     plain = texts.select("_row", "_text")
     pieces = store(_pieces(plain, _shared_anchors(plain, size), size).withColumn("piece", F.xxhash64("words", "place")))
-    matched = settle(_match(pieces, size, matcher))
+    matched = store(_match(pieces, size, matcher))
     ranges = (pieces.select("_row", "start", "group", "piece").join(matched, ["group", "piece"])
               .groupBy("_row").agg(F.collect_set(F.struct("start", "ranges")).alias("found")))
-    return texts, settle(ranges.select("_row", F.flatten(F.transform("found", lambda x: F.transform(
+    return texts, store(ranges.select("_row", F.flatten(F.transform("found", lambda x: F.transform(
         x["ranges"], lambda r: F.struct((x["start"] + r["start"]).alias("start"), (x["start"] + r["end"]).alias("end"))))).alias("ranges")))
