@@ -245,7 +245,10 @@ _FALLBACK = ["<article><h1>A title</h1><p>This page stands in where the corpus m
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES, html_col: str = "html") -> Model:
     """A model fitted on at most ``sample`` pages, chosen by the hash of their text."""
     marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]") & (F.length(html_col) < 50_000))
-    rows = marked.select(html_col).orderBy(F.xxhash64(html_col)).limit(sample).collect()
+    # The hashes are chosen first, so that tasks don't each send a full sample of pages.
+    chosen = marked.select(F.xxhash64(html_col).alias("h")).orderBy("h").limit(sample)
+    bound = chosen.agg(F.max("h")).first()[0]
+    rows = marked.where(F.xxhash64(html_col) <= F.lit(bound)).select(html_col).limit(sample).collect()
     return fit(labelled_pages([r[0] for r in rows] + _FALLBACK))
 
 
