@@ -14,7 +14,7 @@ from touchcredit.schemas import (
     CREDIT_OFFERS, CHANNEL_REPORT, CONVERSIONS, SCORER_RESPONSES, SESSION_COSTS, SESSION_SOURCES, STORED_CREDIT,
 )
 from touchcredit.sources import conform as C
-from touchcredit.sources.store import read_path, table_exists, table_path
+from touchcredit.sources.store import finish_switch, read_path, table_exists, table_path
 
 
 class Inputs:
@@ -25,6 +25,7 @@ class Inputs:
         self.root = root
 
     def raw(self, name: str) -> DataFrame:
+        finish_switch(self.spark, self.root, name)
         return read_path(self.spark, table_path(self.root, name), name)
 
     def has(self, name: str) -> bool:

@@ -32,7 +32,7 @@ from touchcredit.session import materialize
 from touchcredit.sources.archive import archive_responses, next_response_id
 from touchcredit.sources.export import export_report_csv
 from touchcredit.sources.store import (
-    append_rows, conform_columns, read_path, replace_table, table_exists, table_path,
+    append_rows, conform_columns, finish_switch, read_path, replace_table, table_exists, table_path,
 )
 from touchcredit.sources.tables import ensure_tables
 
@@ -110,6 +110,7 @@ def record_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_channel_report(spark: SparkSession, root: str, fresh: DataFrame) -> DataFrame:
     """Merge fresh report rows into the stored report (same key replaces, the rest stays)."""
+    finish_switch(spark, root, CHANNEL_REPORT)
     stored = read_path(spark, table_path(root, CHANNEL_REPORT), CHANNEL_REPORT)
     replace_table(spark, root, CHANNEL_REPORT, R.merge_report(stored, fresh))
     return read_path(spark, table_path(root, CHANNEL_REPORT), CHANNEL_REPORT)
@@ -168,6 +169,8 @@ def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
     return the stored credit afterwards. Replaying the archive changes nothing.
     """
     i = Inputs(spark, root)
+    if not table_exists(spark, root, "scorer_responses"):
+        return i.credit  # no response was ever archived
     responses = i.responses
     record_responses(spark, root, responses)
     chosen = S.first_offers(S.credit_offers(responses)).select(*PAIR, "ihc")

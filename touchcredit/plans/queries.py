@@ -97,7 +97,9 @@ def attach_session_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def journey_null_audit(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return A.journey_null_audit(J.raw_journeys(i.raw(CONVERSIONS), i.raw(SESSION_SOURCES)))
+    audit = A.journey_null_audit(J.raw_journeys(i.raw(CONVERSIONS), i.raw(SESSION_SOURCES)))
+    A.log_null_audit(audit)
+    return audit
 
 
 def journey_stats(spark: SparkSession, root: str) -> DataFrame:

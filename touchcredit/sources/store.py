@@ -4,9 +4,10 @@ Table ``name`` lives at ``<root>/<name>.parquet``: a single file as exported by
 the source systems, or a folder of part files once this library has written
 it. Paths may be any Hadoop file system URI (local, HDFS, object stores).
 
-Writes never leave a half-written table behind: a replacement is staged in a
-folder of its own and only then copied over the live table, and appends go
-through Spark's job commit, so a failed job adds no rows.
+Writes never leave a half-written or missing table behind: a replacement is
+written in full, then takes the live table's place by renaming. If a job dies
+between the two renames, the next access finishes the switch. Appends go through
+Spark's job commit, so a failed job adds no rows.
 """
 
 from __future__ import annotations
@@ -44,7 +45,28 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _next_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_staging/{name}.next"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, a = _hadoop_path(spark, source)
+    b = _hadoop_path(spark, target)[1]
+    fs.mkdirs(b.getParent())
+    if not fs.rename(a, b):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def finish_switch(spark: SparkSession, root: str, name: str) -> None:
+    """Put a table's complete new version in place if a job died after moving the old one away."""
+    live, following = table_path(root, name), _next_path(root, name)
+    if not path_exists(spark, live) and path_exists(spark, following):
+        log.warning("Finishing the replacement of table %s that was cut short", name)
+        _rename(spark, following, live)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    finish_switch(spark, root, name)
     return path_exists(spark, table_path(root, name))
 
 
@@ -99,23 +121,48 @@ def append_rows(df: DataFrame, root: str, name: str) -> None:
     """Append rows through Spark's job commit: a failed job adds nothing."""
     path = table_path(root, name)
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if table_exists(spark, root, name):
         fs, p = _hadoop_path(spark, path)
         if fs.isFile(p):
-            # A single exported file cannot take appended part files; rewrite it as a folder first.
-            replace_table(spark, root, name, read_path(spark, path, name))
+            _file_to_folder(spark, root, name)
     conform_columns(df, name).write.mode("append").parquet(path)
 
 
+def _clear_next(spark: SparkSession, root: str, name: str) -> str:
+    """The free path of a table's next version; one left by a dead job, whose table is still in place, steps aside."""
+    following = _next_path(root, name)
+    if path_exists(spark, following):
+        _rename(spark, following, f"{following}.unused-{uuid.uuid4().hex}")
+    return following
+
+
+def _file_to_folder(spark: SparkSession, root: str, name: str) -> None:
+    """Turn a single exported file into a folder that takes part files, without rewriting its rows."""
+    following = _clear_next(spark, root, name)
+    _rename(spark, table_path(root, name), f"{following}/part-exported.parquet")
+    _rename(spark, following, table_path(root, name))
+
+
+_written: set[str] = set()  # tables whose present version this process wrote
+
+
 def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
     """Replace a table's rows with ``df``, which may itself read the table.
 
-    The new rows are first written to a staging folder made for this call; the
-    live table is touched only once they are complete, so a failing job leaves
-    it intact. The staging folder is removed afterwards.
+    At every moment the old or the new version is whole, and
+    :func:`finish_switch` finds it. The version found by the first replacement
+    of a run stays under ``_staging`` as a backup; later ones are removed.
     """
+    live = table_path(root, name)
     staging = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
     conform_columns(df, name).write.mode("errorifexists").parquet(staging)
-    staged = read_path(spark, staging, name)
-    staged.write.mode("overwrite").parquet(table_path(root, name))
-    remove_own_path(spark, staging)
+    following = _clear_next(spark, root, name)
+    _rename(spark, staging, following)
+    old = f"{staging}.old"
+    if existed := path_exists(spark, live):
+        _rename(spark, live, old)
+    _rename(spark, following, live)
+    spark.catalog.refreshByPath(live)
+    if existed and live in _written:
+        remove_own_path(spark, old)
+    _written.add(live)
