@@ -1,11 +1,15 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import DOCUMENT, odd_documents
 from touchcredit.llm.graph import connected_components
-from touchcredit.llm.near_duplicates import keep_one_of_each, near_duplicate_classes, signature, similarities
+from touchcredit.llm.near_duplicates import (
+    frequent_runs, keep_one_of_each, near_duplicate_classes, shingles, signature, similarities, weigh,
+)
 
 
 def test_draws_agree_as_often_as_documents_are_similar():
@@ -49,6 +53,29 @@ def test_copies_and_edited_copies_share_a_class(spark):
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, -1, *range(5, 75, 5), 75, 100, 101, 102]
 
 
+def test_classes_equal_those_of_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(4):  # copies with so many edits that many resemble only some of the others
+        base = [f"w{rng.randint(0, 10**6)}" for _ in range(150)]
+        for _ in range(60):
+            text = list(base)
+            for _ in range(rng.randint(2, 6)):
+                text[rng.randrange(150)] = f"n{rng.randint(0, 10**6)}"
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent = frequent_runs(docs.select(F.col("text").cast("binary").alias("_text")))
+    vectors = [(runs, weigh(runs, counts, frequent)) for runs, counts in shingles([t.encode() for t in texts])]
+    least = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if least[i] != least[j] and max(similarities(vectors[i], vectors[j])) >= 0.8:
+            low, high = sorted((least[i], least[j]))
+            least = [low if x == high else x for x in least]
+    assert len(set(least)) > 8
+    out = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert [out[i] for i in range(len(texts))] == least
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     assert near_duplicate_classes(empty).count() == keep_one_of_each(empty).count() == 0

@@ -5,7 +5,8 @@ the text and how rare it is in the corpus. Improved consistent weighted sampling
 draws 64 runs from a document such that two documents draw the same run with a
 probability equal to their weighted Jaccard similarity. Documents that agree in
 all four draws of a band meet in a bucket. The members of a bucket are compared, as
-whole documents, with the bucket's most central member rather than with each other.
+whole documents, with the bucket's most central member, which joins most of them in
+one class. Only members that are still in different classes are then compared with each other.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ FREQUENT = 0.01  # runs in a smaller share of documents all count as equally rar
 _POOL = 1 << 15
 _CHUNK_DOCS, _CHUNK_RUNS = 1000, 2_000_000
 _SLICE = 20_000
+_BLOCK_BYTES = 2_000_000  # runs of the documents that one task compares at a time: some thousand documents
 
 
 def shingles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -200,12 +202,7 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links between the members of each bucket and its leader.
-
-    Similar texts share about seven buckets, each with a leader of its own, so
-    two of them miss each other only if the leaders of all these buckets
-    resemble just one of the two.
-    """
+    """Links between the members of each bucket and its leader."""
     pairs = members.join(_leaders(members), "bucket").where("key != leader").select("key", "leader").distinct()
     for x in ("key", "leader"):
         pairs = pairs.join(vectors.select(F.col("key").alias(x), F.col("runs").alias(f"runs_{x}"),
@@ -213,6 +210,83 @@ def _links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
     return _compare(pairs, threshold)
 
 
+class _Postings:
+    """Some documents' runs, sorted, to compare all of these documents with another one at once."""
+
+    def __init__(self, docs: list[tuple[bytes, np.ndarray, np.ndarray]]):
+        self.roots = [root for root, _, _ in docs]
+        self.sizes = np.array([len(runs) for _, runs, _ in docs])
+        self.totals = np.array([weights.sum(dtype=np.float64) for _, _, weights in docs])
+        runs = np.concatenate([runs for _, runs, _ in docs])
+        order = np.argsort(runs)
+        self.runs = runs[order]
+        self.weights = np.concatenate([weights for _, _, weights in docs])[order]
+        self.doc = np.repeat(np.arange(len(docs)), self.sizes)[order]
+
+    def similar(self, runs: np.ndarray, weights: np.ndarray, threshold: float) -> set[bytes]:
+        """The classes of the documents that are similar by weight, or by plain counts."""
+        first = np.searchsorted(self.runs, runs)
+        n = np.searchsorted(self.runs, runs, "right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        least = np.minimum(self.weights[at], np.repeat(weights, n))
+        shared = np.bincount(self.doc[at], least, len(self.roots))
+        common = np.bincount(self.doc[at], minlength=len(self.roots))
+        close = ((shared >= threshold * (self.totals + weights.sum(dtype=np.float64) - shared))
+                 | (common / (self.sizes + len(runs) - common) >= threshold))
+        return {self.roots[i] for i in np.flatnonzero(close)}
+
+
+def _compare_blocks(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes with similar documents. In each place, the documents that ask come before the others."""
+    def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
+        place, asking, postings = None, [], None
+        for b in batches:
+            found = set()
+            for here, asks, root, runs, weights in zip(b["place"], b["asks"], b["root"], b["runs"], b["weights"]):
+                if here != place:
+                    place, asking, postings = here, [], None
+                runs, weights = np.frombuffer(runs, np.uint32), np.frombuffer(weights, np.float32)
+                if asks:
+                    asking.append((root, runs, weights))
+                elif asking:
+                    postings = postings or _Postings(asking)
+                    found |= {(root, other) for other in postings.similar(runs, weights, threshold) if other != root}
+            yield {"a": [a for a, _ in found], "b": [b for _, b in found]}
+
+    return map_rows(rows, "a binary, b binary", run)
+
+
+def _links_between_classes(members: DataFrame, vectors: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Links that the leaders missed: pairs of classes with similar members in a shared bucket.
+
+    In each bucket, all members outside its largest class are compared with all
+    members. Both are dealt over places in blocks of bounded size, so that no
+    task holds a whole bucket, and only pairs of classes leave a task.
+    """
+    placed = settle(members.join(classes, "key"))
+    buckets = (placed.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("key")).alias("who"))
+               .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("bytes").alias("bytes"),
+                                      F.max(F.struct("bytes", "root")).alias("largest"), F.bit_xor("who").alias("who"))
+               .where("classes > 1"))
+    # Similar texts meet in several buckets. Of buckets with the same members, one is enough.
+    buckets = settle(buckets.groupBy("who", "bytes").agg(F.min(F.struct("bucket", "largest")).alias("x")).select(
+        "x.bucket", F.col("x.largest.root").alias("largest"),
+        F.ceil((F.col("bytes") - F.col("x.largest.bytes")) / _BLOCK_BYTES).cast("int").alias("blocks"),
+        F.ceil(F.col("bytes") / _BLOCK_BYTES).cast("int").alias("slices")))
+    block, part = (F.pmod(F.xxhash64(F.lit(salt), "key"), F.col(n)).cast("int") for salt, n in ((1, "blocks"), (2, "slices")))
+    in_blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                            lambda i: F.struct(i.alias("block"), part.alias("part"), F.lit(False).alias("asks")))
+    in_parts = F.transform(F.sequence(F.lit(0), F.col("slices") - 1),
+                           lambda i: F.struct(block.alias("block"), i.alias("part"), F.lit(True).alias("asks")))
+    rows = settle(placed.join(buckets, "bucket").select(
+        "bucket", "key", "root", F.inline(F.when(F.col("root") == F.col("largest"), in_blocks)
+                                          .otherwise(F.concat(in_blocks, in_parts)))))
+    rows = rows.join(vectors, "key").select(
+        F.xxhash64("bucket", "block", "part").alias("place"), "asks", "root", "runs", "weights")
+    rows = rows.repartition("place").sortWithinPartitions("place", F.desc("asks"))
+    return _compare_blocks(rows, threshold).distinct()
+
+
 def _classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``id``, ``_row``, ``class_id``, ``class_size`` and ``_first``, the row that stands for the class."""
     texts = docs.select(row_key(id_col, text_col).alias("_row"), docs[id_col].alias("id"), text_bytes(text_col).alias("_text"))
@@ -228,8 +302,14 @@ def _classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> D
     vectors = settle(_vectors(texts.join(needed, "_row").select("key", "_text"), frequent))
     if vectors.count() > needed.count():  # rows that are equal throughout
         vectors = settle(vectors.dropDuplicates(["key"]))
-    links = _links(met.select("bucket", "key"), vectors, threshold)
-    rows = settle(signed.join(connected_components(links), F.col("text_key") == F.col("node"), "left")
+    members = met.select("bucket", "key")
+    by_leaders = connected_components(_links(members, vectors, threshold))
+    roots = settle(vectors.select("key", F.length("runs").alias("bytes")).join(by_leaders, F.col("key") == F.col("node"), "left")
+                   .select("key", "bytes", F.coalesce("root", "key").alias("root")))
+    merged = connected_components(_links_between_classes(members, vectors, roots, threshold))
+    roots = roots.join(merged.withColumnRenamed("root", "merged"), F.col("root") == F.col("node"), "left").select(
+        "key", F.coalesce("merged", "root").alias("root"))
+    rows = settle(signed.join(roots, F.col("text_key") == F.col("key"), "left")
                   .select("id", "_row", F.coalesce("root", "text_key").alias("root")))
     classes = settle(rows.where("root IS NOT NULL").groupBy("root").agg(
         F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"),
