@@ -1,6 +1,7 @@
 import csv
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.fixtures import CONVERSIONS, DAY, frames, write_warehouse
 from touchcredit.operators import reporting as R
 from touchcredit.operators.responses import filter_ok_responses, flatten_responses, response_rejects
-from touchcredit.operators.scoring import call_with_retries
+from touchcredit.operators.scoring import call_with_retries, score_batches
 from touchcredit.plans import jobs
 from touchcredit.plans.inputs import Inputs
+from touchcredit.plans.queries import journey_null_audit, scorer_credit
 from touchcredit.schemas import SCHEMAS
+from touchcredit.sources.archive import archive_responses
 from touchcredit.sources.export import export_report_csv, read_report_csv
 from touchcredit.sources.store import table_path
 from touchcredit.sources.tables import ensure_tables, table_census
@@ -21,14 +24,14 @@ def _report_rows(df):
     return {(r.channel_name, r.date): (r.cost, r.ihc, r.ihc_revenue) for r in df.collect()}
 
 
-def test_report_of_two_half_credited_sessions(spark, scratch_dir):
+def test_report_of_two_credited_sessions(spark, scratch_dir):
     sessions = [("s1", "u1", DAY, "10:00:00", "Organic", 1, 0, 0), ("s2", "u1", DAY, "11:00:00", "Paid", 0, 1, 0)]
-    s, k, c, cr = frames(spark, sessions=sessions, costs=[("s1", 100.0), ("s2", 200.0)],
-                         conversions=[("c1", "u1", DAY, "12:00:00", 1000.0)],
-                         credit=[("c1", "s1", 0.5), ("c1", "s2", 0.5)])
+    s, k, c, cr = frames(spark, sessions=sessions, costs=[("s1", 30.0), ("s2", 60.0)],
+                         conversions=[("c1", "u1", DAY, "12:00:00", 600.0)],
+                         credit=[("c1", "s1", 0.25), ("c1", "s2", 0.75)])
     rep = R.with_kpis(R.channel_daily_report(s, k, cr, c))
     got = {(r.channel_name, r.date): (r.cost, r.ihc, r.ihc_revenue, r.CPO, r.ROAS) for r in rep.collect()}
-    assert got == {("Organic", DAY): (100.0, 0.5, 500.0, 200.0, 5.0), ("Paid", DAY): (200.0, 0.5, 500.0, 400.0, 2.5)}
+    assert got == {("Organic", DAY): (30.0, 0.25, 150.0, 120.0, 5.0), ("Paid", DAY): (60.0, 0.75, 450.0, 80.0, 7.5)}
 
 
 def test_cost_counts_once_per_credit_row_by_default(spark):
@@ -228,3 +231,38 @@ def test_scan_reads_other_formats_by_column_name(spark, scratch_dir):
         f.write("cost,session_id\n1.5,s1\n,s2\nn/a,s3\n")
     got = sorted((r.session_id, r.cost) for r in scan_table(spark, root, "session_costs", fmt="csv").collect())
     assert got == [("s1", 1.5), ("s2", None), ("s3", None)]
+
+
+def test_offers_for_pairs_with_conflicting_rows_count_once(spark, scratch_dir):
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), credit=[("c1", "s1", 0.2), ("c1", "s1", 0.3)])
+    _responses(spark).write.parquet(table_path(root, "scorer_responses"))
+    expected = [("c1", "s1", 0.5), ("c1", "s2", 0.5)]
+    assert sorted(map(tuple, scorer_credit(spark, root).collect())) == expected
+    for _ in range(2):  # loading the archive again changes nothing
+        assert sorted(map(tuple, jobs.ingest_scorer_responses(spark, root).collect())) == expected
+        assert Inputs(spark, root).raw("attribution_customer_journey").count() == 3
+
+
+def test_null_audit_names_absent_columns(spark, scratch_dir, caplog):
+    root = write_warehouse(spark, os.path.join(scratch_dir, "wh"))
+    narrow = os.path.join(scratch_dir, "narrow")
+    for name in ("conversions", "session_sources"):
+        spark.read.parquet(table_path(root, name)).drop("holder_engagement").write.parquet(table_path(narrow, name))
+    with caplog.at_level("WARNING"):
+        out = {r.column_name: (r.present, r.nulls) for r in journey_null_audit(spark, narrow).collect()}
+    assert out.pop("holder_engagement") == (False, None)
+    assert set(out.values()) == {(True, 0)} and "holder_engagement is missing" in caplog.text
+
+
+def test_each_response_keeps_its_own_arrival_time(spark, scratch_dir):
+    def slow(request: str) -> str:
+        time.sleep(0.05)
+        return "{}"
+
+    requests = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "batch_id int, request string")
+    archive_responses(score_batches(requests, slow, concurrency=1), scratch_dir, 1, 1)
+    rows = spark.read.parquet(table_path(scratch_dir, "scorer_responses"))
+    assert rows.select("received_at").distinct().count() == 3
+    assert rows.where("abs(timestampdiff(SECOND, received_at, localtimestamp())) > 600").count() == 0
+    archive_responses(score_batches(requests.limit(0), slow), os.path.join(scratch_dir, "none"), 1, 1)
+    assert not os.path.exists(os.path.join(scratch_dir, "none"))

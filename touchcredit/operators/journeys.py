@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.timestamps import is_valid_date, parse_moment
 from touchcredit.schemas import JOURNEY_COLUMNS
+from touchcredit.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -142,10 +143,11 @@ def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_sessions: int,
     if hot is None:
         hot = hot_users(sess, hot_user_sessions)
     hot = F.broadcast(hot)
+    sliced_by = [c for c in ("session_id", "session_datetime") if c in sess.columns][:1]
     sess = sess.join(hot, "user_id", "left").withColumn(
         "_slice",
         F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64("session_id"), F.col("_slices")).cast("int")
+            F.pmod(F.xxhash64(*sliced_by), F.col("_slices")).cast("int")
         ),
     ).drop("_slices")
     conv = conv.join(hot, "user_id", "left").withColumn(
@@ -166,46 +168,62 @@ def raw_journeys(conversions: DataFrame, sessions: DataFrame,
     conv_cols = set(conversions.columns)
     conv = conversions.withColumn("conv_datetime", parse_moment("conv_date", "conv_time")) \
         if {"conv_date", "conv_time"} <= conv_cols else conversions.withColumn("conv_datetime", F.lit(None).cast("timestamp_ntz"))
+    if "user_id" not in conv_cols:
+        conv = conv.withColumn("user_id", F.lit(None).cast("string"))
+    if "user_id" not in sessions.columns:
+        sessions = sessions.withColumn("user_id", F.lit(None).cast("string"))
     sess_cols = [c for c in sessions.columns if c not in conv_cols or c == "user_id"]
     sess = sessions.select(*sess_cols)
     sess = sess.withColumn("session_datetime", parse_moment("event_date", "event_time")) \
         if {"event_date", "event_time"} <= set(sess_cols) else sess.withColumn("session_datetime", F.lit(None).cast("timestamp_ntz"))
-    return _journey_join(conv, sess, hot_user_sessions)
+    joined = _journey_join(conv, sess, hot_user_sessions)
+    return joined if "user_id" in conv_cols else joined.drop("user_id")
 
 
-def conversion_revenue(journeys: DataFrame) -> DataFrame:
-    """One revenue per order that has a journey (constant within an order)."""
-    return journeys.groupBy("conv_id").agg(F.first("revenue", ignorenulls=True).alias("revenue"))
+def first_sessions(sessions: DataFrame) -> DataFrame:
+    """Each user's number of sessions and the moment of the earliest valid one.
+
+    An order has a journey if and only if its buyer's earliest session isn't later.
+    """
+    return session_moments(sessions).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("user_sessions"), F.min("session_datetime").alias("first_session"))
+
+
+def conversion_revenue(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One revenue per order that has a journey."""
+    orders = conversion_moments(conversions).join(first_sessions(sessions), "user_id")
+    return orders.where("first_session <= conv_datetime").select("conv_id", "revenue")
 
 
 def journey_stats(journeys: DataFrame) -> DataFrame:
     """The eight summary values of a journey set, as one row.
 
-    Counts are exact. Rows are first reduced to one per order (a partial
-    aggregation), from which orders, users and revenue follow without
-    expanding the journey rows for each distinct count. Revenue is taken once
+    Counts are exact. Rows are first reduced to one per order and kept, so that
+    the journeys are built once for all values. Revenue is taken once
     per order. With no journeys the counts are 0, ``channels`` is empty and the
     rest NULL.
     """
-    per_order = journeys.groupBy("conv_id").agg(
+    per_order = materialize(journeys.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.first("revenue", ignorenulls=True).alias("_revenue"),
         F.first("user_id", ignorenulls=True).alias("_user"),
-    )
+        F.collect_set("channel_name").alias("_channels"),
+        F.min("event_date").alias("_lo"),
+        F.max("event_date").alias("_hi"),
+    ))
     orders = per_order.agg(
         F.count(F.lit(1)).alias("total_conversions"),
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_sessions"),
         F.sum("_revenue").alias("total_revenue"),
         F.avg("_revenue").alias("avg_revenue_per_conversion"),
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
     )
     users = per_order.select("_user").where(F.col("_user").isNotNull()).distinct().agg(
         F.count(F.lit(1)).alias("unique_users"))
-    rows = journeys.agg(
-        F.array_sort(F.collect_set("channel_name")).alias("channels"),
-        F.min("event_date").alias("_lo"),
-        F.max("event_date").alias("_hi"),
-    )
-    return orders.crossJoin(users).crossJoin(rows).select(
+    channels = per_order.select(F.explode("_channels").alias("channel_name")).agg(
+        F.array_sort(F.collect_set("channel_name")).alias("channels"))
+    return orders.crossJoin(users).crossJoin(channels).select(
         "total_conversions", F.col("total_sessions").cast("long").alias("total_sessions"), "unique_users",
         F.try_divide(F.col("total_sessions").cast("double"), F.col("total_conversions"))
         .alias("avg_sessions_per_journey"),

@@ -28,6 +28,11 @@ class Inputs:
         finish_switch(self.spark, self.root, name)
         return read_path(self.spark, table_path(self.root, name), name)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that its files really have."""
+        finish_switch(self.spark, self.root, name)
+        return self.spark.read.parquet(table_path(self.root, name))
+
     def has(self, name: str) -> bool:
         return table_exists(self.spark, self.root, name)
 
@@ -79,10 +84,15 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.raw(SCORER_RESPONSES)
 
-    def journeys(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    def journeys(self, start_date: str | None = None, end_date: str | None = None,
+                 uncredited: bool = False) -> DataFrame:
+        """Journeys of all orders, or only of those without stored credit, dropped before the join with sessions."""
+        orders = self.conversions
+        if uncredited:
+            orders = orders.join(self.credit.select("conv_id").distinct(), "conv_id", "left_anti")
         # Hot users are counted on the raw table: one column, no conformance needed.
         hot = hot_users(self.raw(SESSION_SOURCES).select("user_id"))
-        return build_journeys(self.conversions, self.sessions, self.costs, start_date, end_date, hot=hot)
+        return build_journeys(orders, self.sessions, self.costs, start_date, end_date, hot=hot)
 
     @cached_property
     def positioned(self) -> DataFrame:

@@ -25,7 +25,7 @@ from touchcredit.operators.scoring import score_batches
 from touchcredit.operators.touchpoints import format_touchpoints, position_journeys
 from touchcredit.plans.inputs import Inputs
 from touchcredit.schemas import (
-    CHANNEL_REPORT, CONVERSIONS, INPUT_QUARANTINE, RESPONSE_INDEX, SCHEMAS, SESSION_SOURCES,
+    CHANNEL_REPORT, CONVERSIONS, CREDIT_OFFERS, INPUT_QUARANTINE, RESPONSE_INDEX, SCHEMAS, SESSION_SOURCES,
     STORED_CREDIT,
 )
 from touchcredit.session import materialize
@@ -44,7 +44,7 @@ PAIR = ["conv_id", "session_id"]
 def run_journey_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics job: audit raw journeys (warnings only), then summarise all journeys."""
     i = Inputs(spark, root)
-    log_null_audit(journey_null_audit(raw_journeys(i.raw(CONVERSIONS), i.raw(SESSION_SOURCES))))
+    log_null_audit(journey_null_audit(raw_journeys(i.as_stored(CONVERSIONS), i.as_stored(SESSION_SOURCES))))
     return journey_stats(i.journeys())
 
 
@@ -151,8 +151,7 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
     ensure_tables(spark, root).collect()
     record_quarantine(spark, root)
     i = Inputs(spark, root)
-    journeys = i.journeys(*(bounds or (None, None)))
-    todo = journeys.join(i.credit.select("conv_id").distinct(), "conv_id", "left_anti")
+    todo = i.journeys(*(bounds or (None, None)), uncredited=True)
     credit = materialize(model_credit(todo, rules))
     if credit.take(1):
         append_rows(credit, root, STORED_CREDIT)
@@ -167,19 +166,23 @@ def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
     """Load the archived responses: record every response and whether it was accepted,
     append the first offer of every unseen pair to the stored credit, and
     return the stored credit afterwards. Replaying the archive changes nothing.
+
+    A pair that the credit table holds only as conflicting rows counts as unseen.
+    Another row there would conflict, too, so its offer goes to the offers log.
     """
     i = Inputs(spark, root)
     if not table_exists(spark, root, "scorer_responses"):
         return i.credit  # no response was ever archived
     responses = i.responses
     record_responses(spark, root, responses)
-    chosen = S.first_offers(S.credit_offers(responses)).select(*PAIR, "ihc")
-    raw_pairs = i.raw(STORED_CREDIT).select(*PAIR).distinct()
+    stored_pairs = i.raw(STORED_CREDIT).select(*PAIR).distinct().withColumn("_stored", F.lit(True))
     new = materialize(
-        chosen.join(i.credit.select(*PAIR), PAIR, "left_anti").join(raw_pairs, PAIR, "left_anti")
+        S.first_offers(S.credit_offers(responses))
+        .join(i.credit.select(*PAIR), PAIR, "left_anti").join(stored_pairs, PAIR, "left")
     )
-    if new.take(1):
-        append_rows(new, root, STORED_CREDIT)
+    for table, rows in ((STORED_CREDIT, new.where("_stored IS NULL")), (CREDIT_OFFERS, new.where("_stored"))):
+        if rows.take(1):
+            append_rows(rows, root, table)
     return Inputs(spark, root).credit
 
 
@@ -227,9 +230,7 @@ def score_and_archive(spark: SparkSession, root: str, scorer: Callable[[str], st
     """
     bounds = check_date_range(start_date, end_date)
     i = Inputs(spark, root)
-    journeys = i.journeys(*(bounds or (None, None)))
-    if only_uncredited:
-        journeys = journeys.join(i.credit.select("conv_id").distinct(), "conv_id", "left_anti")
+    journeys = i.journeys(*(bounds or (None, None)), uncredited=only_uncredited)
     positioned = position_journeys(journeys)
     cut = B.assign_batches_whole_journeys if whole_journeys else B.assign_batches
     batched = cut(positioned, batch_size)

@@ -97,7 +97,7 @@ def attach_session_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def journey_null_audit(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    audit = A.journey_null_audit(J.raw_journeys(i.raw(CONVERSIONS), i.raw(SESSION_SOURCES)))
+    audit = A.journey_null_audit(J.raw_journeys(i.as_stored(CONVERSIONS), i.as_stored(SESSION_SOURCES)))
     A.log_null_audit(audit)
     return audit
 
@@ -111,7 +111,8 @@ def approx_journey_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return J.conversion_revenue(Inputs(spark, root).journeys())
+    i = Inputs(spark, root)
+    return J.conversion_revenue(i.conversions, i.sessions)
 
 
 def order_journeys(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +125,7 @@ def flag_converting_session(spark: SparkSession, root: str) -> DataFrame:
 
 def conversions_without_journey(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return A.conversions_without_journey(i.conversions, i.sessions, i.journeys())
+    return A.conversions_without_journey(i.conversions, i.sessions)
 
 
 def journey_length_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +312,5 @@ def orphan_credit_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_to_score(spark: SparkSession, root: str, start_date: str | None = None,
                     end_date: str | None = None) -> DataFrame:
-    i = Inputs(spark, root)
-    per = i.journeys(start_date, end_date).groupBy("conv_id").agg(
-        F.first("conv_date").alias("conv_date"), F.count(F.lit(1)).alias("sessions")
-    )
-    return per.join(i.credit.select("conv_id").distinct(), "conv_id", "left_anti")
+    journeys = Inputs(spark, root).journeys(start_date, end_date, uncredited=True)
+    return journeys.groupBy("conv_id", "conv_date").agg(F.count(F.lit(1)).alias("sessions"))
