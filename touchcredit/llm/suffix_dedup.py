@@ -27,7 +27,13 @@ def _shared(a: list[bytes], b: list[bytes]) -> int:
 
 
 def match(pieces: list[tuple[list[bytes], int, int]], size: int) -> list[list[tuple[int, int]]]:
-    """For each piece, the matches of at least ``size`` words with its neighbours in suffix order."""
+    """For each piece, its matches of at least ``size`` words.
+
+    The suffixes that agree in some number of words to the right of the anchor are
+    neighbours in suffix order. Among them, those that agree furthest to the left are
+    neighbours in the order of the words before the anchor, read backwards. So each
+    such number needs one look at neighbours only, and no match is missed.
+    """
     found = [[(0, len(w))] if n > 1 else [] for w, n, _ in pieces]
     # A piece holds its anchor several times if it repeats a phrase over and over. Twice
     # the window is all that a piece has to each side of its anchor otherwise.
@@ -35,14 +41,23 @@ def match(pieces: list[tuple[list[bytes], int, int]], size: int) -> list[list[tu
               for j in range(p, len(w) - ANCHOR + 1) if w[j:j + ANCHOR] == w[p:p + ANCHOR]]
     after = [pieces[i][0][j:j + 2 * size] for i, j in places]
     before = [pieces[i][0][max(j - 2 * size, 0):j][::-1] for i, j in places]
-    # The words before the anchor, from the right, break ties: so neighbours agree on both sides.
-    for order in (sorted(range(len(places)), key=lambda x: (after[x], before[x])),
-                  sorted(range(len(places)), key=lambda x: (before[x], after[x]))):
-        for a, b in zip(order, order[1:]):
-            right, left = _shared(after[a], after[b]), _shared(before[a], before[b])
-            if left + right >= size:
-                for i, j in (places[a], places[b]):
-                    found[i].append((j - left, j + right))
+    suffixes = sorted(range(len(places)), key=after.__getitem__)
+    agree = [_shared(after[a], after[b]) for a, b in zip(suffixes, suffixes[1:])]
+    leftward = {x: rank for rank, x in enumerate(sorted(range(len(places)), key=before.__getitem__))}
+    compared = set()
+    for least in {min(n, size) for n in agree}:
+        start = 0
+        for end in [i + 1 for i, n in enumerate(agree) if n < least] + [len(suffixes)]:
+            alike = sorted(suffixes[start:end], key=leftward.__getitem__)
+            start = end
+            for a, b in zip(alike, alike[1:]):
+                if (a, b) in compared:
+                    continue
+                compared.add((a, b))
+                right, left = _shared(after[a], after[b]), _shared(before[a], before[b])
+                if left + right >= size:
+                    for i, j in (places[a], places[b]):
+                        found[i].append((j - left, j + right))
     return [merge(f) for f in found]
 
 
