@@ -64,13 +64,13 @@ def test_matches_that_are_no_neighbours_in_suffix_order():
     # Made-up pieces that share an anchor and leave each other's text at random places to its left and right.
     rng = random.Random(8)
     anchor = [f"a{i}" for i in range(passages.ANCHOR)]
-    sides = [[[f"{side}{v}-{i}" for i in range(10)] for v in range(3)] for side in "lr"]
+    sides = [[[f"{side}{v}-{i}" for i in range(6)] for v in range(3)] for side in "lr"]
     for _ in range(200):
         pieces = set()
         for _ in range(rng.randint(2, 9)):
             left, right = ([f"x{rng.random()}" if i >= cut else w for i, w in enumerate(rng.choice(side))]
-                           for side in sides for cut in [rng.randint(0, 10)])
-            pieces.add((" ".join(left[::-1] + anchor + right), 10))
+                           for side in sides for cut in [rng.randint(0, 6)])
+            pieces.add((" ".join(left[::-1] + anchor + right), 6))
         rows = sorted(pieces)
         found = match([(t.encode().split(), 1, p) for t, p in rows], 12)
         assert [{k for a, b in f for k in range(a, b)} for f in found] == covered([t for t, _ in rows], 12)
