@@ -18,13 +18,39 @@ def _sorted(df, cols):
 def test_hot_users_are_sliced_without_changing_journeys(spark):
     i = Inputs(spark, oracle.data_dir("sf0.001"))
     plain = J.build_journeys(i.conversions, i.sessions, i.costs)
-    sliced = J.build_journeys(i.conversions, i.sessions, i.costs, hot_user_sessions=5)
-    hot = J.hot_users(J.session_moments(i.sessions).where("session_datetime IS NOT NULL"), 5).count()
-    assert hot > 0
+    sliced = J.build_journeys(i.conversions, i.sessions, i.costs, hot_user_pairs=5)
+    hot = J.hot_users(i.conversions, i.sessions, 5)
+    assert hot.where("_session_slices > 1 AND _order_slices > 1").count() > 0
     cols = ["conv_id", "session_id", "time_to_conv", "cost"]
     assert _sorted(plain, cols) == _sorted(sliced, cols)
 
 
+def test_a_user_with_many_orders_and_few_sessions_is_spread(spark):
+    conv = spark.range(600).selectExpr("concat('c', id) AS conv_id", "'u' AS user_id", "'2024-01-02' AS conv_date",
+                                       "'10:00:00' AS conv_time", "1.0D AS revenue")
+    sess = spark.range(60).selectExpr(
+        "concat('s', id) AS session_id", "'u' AS user_id", "'2024-01-01' AS event_date", "'10:00:00' AS event_time",
+        "'Email' AS channel_name", "1 AS holder_engagement", "1 AS closer_engagement", "1 AS impression_interaction")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled",
+                                             "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(before, ("64", "false", "-1")):
+        spark.conf.set(k, v)
+    try:
+        rows = J.build_journeys(conv, sess, None, hot_user_pairs=1000)
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        pairs = rows.select("conv_id", "session_id").distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == pairs == 36_000
+    assert max(tasks) < 36_000 / 4
+
+
+def test_positioned_rows_carry_only_what_scoring_needs(spark):
+    rows = Inputs(spark, oracle.data_dir("sf0.001")).touchpoint_rows()
+    assert len(rows.columns) == 8 and "session_costs" not in _plan(rows)
+
+
 def test_positions_hold_when_one_journey_spans_many_partitions(spark):
     # One order with 3000 sessions, cut over 16 range partitions, plus small ones.
     rows = spark.range(3000).select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions.timestamps import is_valid_date, parse_moment
@@ -22,9 +22,11 @@ from touchcredit.session import materialize
 
 log = logging.getLogger(__name__)
 
-# Sessions per user above which a user's sessions are spread over several join
-# tasks. The hot-user list has at most (sessions / HOT_USER_SESSIONS) entries.
-HOT_USER_SESSIONS = 200_000
+# Pairs of an order and a session that one join task should make for a single user.
+# Users with more pairs are spread over several tasks.
+HOT_USER_PAIRS = 2_000_000
+# Users that can be spread. Any other user has at most one pair in 10,000.
+MAX_HOT_USERS = 10_000
 
 
 def session_moments(sessions: DataFrame) -> DataFrame:
@@ -90,76 +92,82 @@ def filter_conversion_dates(conversions: DataFrame, start_date: str | None = Non
     return conversions.where(F.col("conv_date").between(lo, hi) & is_valid_date("conv_date"))
 
 
-def hot_users(sessions: DataFrame, hot_sessions: int = HOT_USER_SESSIONS) -> DataFrame:
-    """Users with more than ``hot_sessions`` sessions and the number of join slices each gets.
+def hot_users(conversions: DataFrame, sessions: DataFrame, pairs: int = HOT_USER_PAIRS) -> DataFrame:
+    """Users with more than ``pairs`` pairs of an order and a session, and how to cut both sides.
 
-    At most (sessions / hot_sessions) rows, so broadcasting it is bounded. The
-    list only decides which users are spread over several join tasks; any list
-    gives the same journeys, so it can be counted on the raw sessions, which
-    reads a single column.
+    ``_session_slices`` times ``_order_slices`` tasks make about ``pairs`` pairs
+    each. The list has at most ``MAX_HOT_USERS`` rows, those with the most pairs,
+    so broadcasting it is bounded. It only decides which users are spread over
+    several join tasks; any list gives the same journeys, so it can be counted
+    on the raw tables, which reads a single column of each.
     """
-    return (
-        sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_sessions)
-        .select("user_id", F.ceil(F.col("_n") / F.lit(hot_sessions)).cast("int").alias("_slices"))
-    )
+    def rows_by_user(df: DataFrame, n: str) -> DataFrame:
+        return df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias(n))
+
+    users = rows_by_user(sessions, "_sessions").join(rows_by_user(conversions, "_orders"), "user_id", "left")
+    users = users.withColumn("_orders", F.coalesce("_orders", F.lit(1.0)))
+    hot = (users.withColumn("_pairs", F.col("_sessions") * F.col("_orders")).where(F.col("_pairs") > pairs)
+           .orderBy(F.desc("_pairs"), "user_id").limit(MAX_HOT_USERS))
+    tasks = F.col("_pairs") / pairs
+    # Slices of both sides hold about as many rows where possible, which copies the fewest rows.
+    hot = hot.withColumn("_session_slices", F.ceil(F.least(F.greatest(
+        F.sqrt(tasks * F.col("_sessions") / F.col("_orders")), F.lit(1.0)), tasks)).cast("int"))
+    return hot.select("user_id", "_session_slices", F.ceil(tasks / F.col("_session_slices")).cast("int").alias("_order_slices"))
 
 
-def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame,
+def build_journeys(conversions: DataFrame, sessions: DataFrame, costs: DataFrame | None,
                    start_date: str | None = None, end_date: str | None = None,
-                   hot_user_sessions: int = HOT_USER_SESSIONS,
+                   hot_user_pairs: int = HOT_USER_PAIRS,
                    hot: DataFrame | None = None) -> DataFrame:
     """Journey rows with the 16 columns of :data:`touchcredit.schemas.JOURNEY_COLUMNS`.
 
     Cost is attached to sessions before the fan-out so the join carries one
-    narrow column. The join is an equi-join on ``user_id`` with the time
-    condition as a residual. Users with more than ``hot_user_sessions``
-    sessions have their sessions hashed over several slices and their orders
-    copied to each slice, so no single task receives all of one user's rows.
-    ``hot`` may supply that list (see :func:`hot_users`), for instance counted
-    on the raw sessions; by default it is counted on ``sessions``.
+    narrow column; without ``costs`` the rows have no ``cost``. The join is an
+    equi-join on ``user_id`` with the time condition as a residual. Users with
+    more than ``hot_user_pairs`` pairs of an order and a session are spread over
+    several tasks. ``hot`` may supply that list (see :func:`hot_users`), for
+    instance counted on the raw tables; by default it is counted on the inputs.
     """
     conv = conversion_moments(filter_conversion_dates(conversions, start_date, end_date))
     sess = session_moments(sessions)
-    if hot is None:
-        hot = hot_users(sess.where(F.col("session_datetime").isNotNull()), hot_user_sessions)
-    joined = _journey_join(conv, attach_session_cost(sess, costs), hot_user_sessions, hot)
+    if costs is not None:
+        sess = attach_session_cost(sess, costs)
+    joined = _journey_join(conv, sess, hot_user_pairs, hot)
     return joined.select(
-        *[c for c in JOURNEY_COLUMNS if c != "time_to_conv"],
+        *[c for c in JOURNEY_COLUMNS if c != "time_to_conv" and (c != "cost" or costs is not None)],
         (F.timestamp_diff("SECOND", F.col("session_datetime"), F.col("conv_datetime")) / 3600.0)
         .alias("time_to_conv"),
     )
 
 
-def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_sessions: int,
-                  hot: DataFrame | None = None) -> DataFrame:
-    """Equi-join on user_id with the time condition as a residual, hot users sliced.
+def _journey_join(conv: DataFrame, sess: DataFrame, hot_user_pairs: int, hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on user_id with the time condition as a residual, hot users cut into a grid of tasks.
 
-    ``hot`` may be given when it can be computed from a narrower input; any
-    list gives the same rows, it only decides which users are spread out.
+    A hot user's sessions and orders are each dealt over slices, and every slice
+    of one side meets every slice of the other in a task of its own.
     """
     conv = conv.where(F.col("conv_datetime").isNotNull() & F.col("user_id").isNotNull())
     sess = sess.where(F.col("session_datetime").isNotNull() & F.col("user_id").isNotNull())
-    if hot is None:
-        hot = hot_users(sess, hot_user_sessions)
-    hot = F.broadcast(hot)
-    sliced_by = [c for c in ("session_id", "session_datetime") if c in sess.columns][:1]
-    sess = sess.join(hot, "user_id", "left").withColumn(
-        "_slice",
-        F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*sliced_by), F.col("_slices")).cast("int")
-        ),
-    ).drop("_slices")
-    conv = conv.join(hot, "user_id", "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
-    ).drop("_slices")
-    return conv.join(sess, ["user_id", "_slice"]).where(
+    hot = F.broadcast(hot_users(conv, sess, hot_user_pairs) if hot is None else hot)
+    session_slices, order_slices = (F.coalesce(c, F.lit(1)) for c in ("_session_slices", "_order_slices"))
+
+    def own_slice(df: DataFrame, key: str, moment: str, slices: Column) -> Column:
+        return F.pmod(F.xxhash64(key if key in df.columns else moment), slices).cast("int")
+
+    sess = sess.join(hot, "user_id", "left").withColumn("_task", F.explode(F.transform(
+        F.sequence(F.lit(0), order_slices - 1),
+        lambda i: own_slice(sess, "session_id", "session_datetime", session_slices) * order_slices + i)))
+    conv = conv.join(hot, "user_id", "left").withColumn("_task", F.explode(F.transform(
+        F.sequence(F.lit(0), session_slices - 1),
+        lambda i: i * order_slices + own_slice(conv, "conv_id", "conv_datetime", order_slices))))
+    grid = ("_session_slices", "_order_slices")
+    return conv.drop(*grid).join(sess.drop(*grid), ["user_id", "_task"]).where(
         F.col("session_datetime") <= F.col("conv_datetime")
-    ).drop("_slice")
+    ).drop("_task")
 
 
 def raw_journeys(conversions: DataFrame, sessions: DataFrame,
-                 hot_user_sessions: int = HOT_USER_SESSIONS) -> DataFrame:
+                 hot_user_pairs: int = HOT_USER_PAIRS) -> DataFrame:
     """Journey rows over unconformed tables, repeats included, for auditing.
 
     Whatever columns the inputs have are kept (an order's columns win a name
@@ -176,7 +184,7 @@ def raw_journeys(conversions: DataFrame, sessions: DataFrame,
     sess = sessions.select(*sess_cols)
     sess = sess.withColumn("session_datetime", parse_moment("event_date", "event_time")) \
         if {"event_date", "event_time"} <= set(sess_cols) else sess.withColumn("session_datetime", F.lit(None).cast("timestamp_ntz"))
-    joined = _journey_join(conv, sess, hot_user_sessions)
+    joined = _journey_join(conv, sess, hot_user_pairs)
     return joined if "user_id" in conv_cols else joined.drop("user_id")
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from touchcredit.operators.ordering import with_journey_positions
 
 FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
+# The journey columns that touchpoints and the built-in model are made from.
+JOURNEY_FIELDS = ("conv_id", "session_id", "event_date", "event_time", "channel_name", *FLAGS)
 
 
 def required_flag(name: str) -> Column:
@@ -40,8 +42,8 @@ def flag_converting_session(positioned: DataFrame) -> DataFrame:
     return positioned.select("conv_id", "session_id", "conversion")
 
 
-def format_touchpoints(positioned: DataFrame) -> DataFrame:
-    """The eight touchpoint fields; user, revenue and cost are not carried."""
+def format_touchpoints(positioned: DataFrame, *extra: str) -> DataFrame:
+    """The eight touchpoint fields and the ``extra`` columns; user, revenue and cost are not carried."""
     return positioned.select(
         F.col("conv_id").alias("conversion_id"),
         "session_id",
@@ -51,4 +53,5 @@ def format_touchpoints(positioned: DataFrame) -> DataFrame:
         required_flag("closer_engagement").alias("closer_engagement"),
         F.col("conversion").cast("int").alias("conversion"),
         required_flag("impression_interaction").alias("impression_interaction"),
+        *extra,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators.journeys import build_journeys, hot_users
 from touchcredit.operators.model import phase_shares, redistribute
-from touchcredit.operators.touchpoints import position_journeys
+from touchcredit.operators.touchpoints import JOURNEY_FIELDS, position_journeys
 from touchcredit.operators.responses import first_offers
 from touchcredit.schemas import (
     CREDIT_OFFERS, CHANNEL_REPORT, CONVERSIONS, SCORER_RESPONSES, SESSION_COSTS, SESSION_SOURCES, STORED_CREDIT,
@@ -85,18 +85,23 @@ class Inputs:
         return self.raw(SCORER_RESPONSES)
 
     def journeys(self, start_date: str | None = None, end_date: str | None = None,
-                 uncredited: bool = False) -> DataFrame:
-        """Journeys of all orders, or only of those without stored credit, dropped before the join with sessions."""
+                 uncredited: bool = False, costs: bool = True) -> DataFrame:
+        """Journeys of all orders, or only of those without stored credit; the others are dropped before the join."""
         orders = self.conversions
         if uncredited:
             orders = orders.join(self.credit.select("conv_id").distinct(), "conv_id", "left_anti")
-        # Hot users are counted on the raw table: one column, no conformance needed.
-        hot = hot_users(self.raw(SESSION_SOURCES).select("user_id"))
-        return build_journeys(orders, self.sessions, self.costs, start_date, end_date, hot=hot)
+        # Hot users are counted on the raw tables: one column of each, no conformance needed.
+        hot = hot_users(self.raw(CONVERSIONS).select("user_id"), self.raw(SESSION_SOURCES).select("user_id"))
+        return build_journeys(orders, self.sessions, self.costs if costs else None, start_date, end_date, hot=hot)
+
+    def touchpoint_rows(self, start_date: str | None = None, end_date: str | None = None,
+                        uncredited: bool = False) -> DataFrame:
+        """Journeys with only the columns that scoring needs, so that positioning them writes no others."""
+        return self.journeys(start_date, end_date, uncredited, costs=False).select(*JOURNEY_FIELDS)
 
     @cached_property
     def positioned(self) -> DataFrame:
-        return position_journeys(self.journeys())
+        return position_journeys(self.touchpoint_rows())
 
     @cached_property
     def model_rows(self) -> DataFrame:

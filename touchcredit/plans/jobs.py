@@ -151,7 +151,7 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
     ensure_tables(spark, root).collect()
     record_quarantine(spark, root)
     i = Inputs(spark, root)
-    todo = i.journeys(*(bounds or (None, None)), uncredited=True)
+    todo = i.touchpoint_rows(*(bounds or (None, None)), uncredited=True)
     credit = materialize(model_credit(todo, rules))
     if credit.take(1):
         append_rows(credit, root, STORED_CREDIT)
@@ -230,15 +230,10 @@ def score_and_archive(spark: SparkSession, root: str, scorer: Callable[[str], st
     """
     bounds = check_date_range(start_date, end_date)
     i = Inputs(spark, root)
-    journeys = i.journeys(*(bounds or (None, None)), uncredited=only_uncredited)
-    positioned = position_journeys(journeys)
+    positioned = position_journeys(i.touchpoint_rows(*(bounds or (None, None)), uncredited=only_uncredited))
     cut = B.assign_batches_whole_journeys if whole_journeys else B.assign_batches
     batched = cut(positioned, batch_size)
-    tp = format_touchpoints(batched).join(
-        batched.select(F.col("conv_id").alias("conversion_id"), "session_id", "global_position", "batch_id"),
-        ["conversion_id", "session_id"],
-    )
-    requests = B.build_requests(tp)
+    requests = B.build_requests(format_touchpoints(batched, "global_position", "batch_id"))
     scored = score_batches(requests, scorer, max_attempts, retry_delay, concurrency)
     if run_id is None:
         run_id = _next_run_id(spark, root)

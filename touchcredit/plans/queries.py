@@ -150,15 +150,6 @@ def format_touchpoints(spark: SparkSession, root: str) -> DataFrame:
     return T.format_touchpoints(Inputs(spark, root).positioned)
 
 
-def _touchpoints_with_order(i: Inputs) -> DataFrame:
-    tp = T.format_touchpoints(i.positioned)
-    return tp.join(
-        i.positioned.select(F.col("conv_id").alias("conversion_id"), "session_id", "global_position",
-                            "position"),
-        ["conversion_id", "session_id"],
-    )
-
-
 def assign_batches(spark: SparkSession, root: str) -> DataFrame:
     b = B.assign_batches(Inputs(spark, root).positioned)
     return b.select(F.col("conv_id").alias("conversion_id"), "session_id", "batch_id")
@@ -170,13 +161,8 @@ def assign_batches_whole_journeys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_requests(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    batched = B.assign_batches(i.positioned)
-    tp = T.format_touchpoints(batched).join(
-        batched.select(F.col("conv_id").alias("conversion_id"), "session_id", "global_position", "batch_id"),
-        ["conversion_id", "session_id"],
-    )
-    return B.build_requests(tp)
+    batched = B.assign_batches(Inputs(spark, root).positioned)
+    return B.build_requests(T.format_touchpoints(batched, "global_position", "batch_id"))
 
 
 def batch_split_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +288,7 @@ def cost_double_count_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return A.credit_conservation_check(i.credit, i.journeys())
+    return A.credit_conservation_check(i.credit, i.conversions, i.sessions)
 
 
 def orphan_credit_audit(spark: SparkSession, root: str) -> DataFrame:
