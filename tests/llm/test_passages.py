@@ -76,8 +76,11 @@ def test_matches_that_are_no_neighbours_in_suffix_order():
         assert [{k for a, b in f for k in range(a, b)} for f in found] == covered([t for t, _ in rows], 12)
 
 
-def test_shared_passages_are_found(spark):
-    rows = texts()[:99]
+@pytest.mark.parametrize("hot", [1000, 3, 1])
+def test_shared_passages_are_found(spark, monkeypatch, hot):
+    monkeypatch.setattr(passages, "HOT", hot)
+    phrases = [" ".join([f"before{i}"] * (i % 2) + [f"p{k}" for k in range(8)] * 3 + [f"after{i}"]) for i in range(4)]
+    rows = texts()[-8:] + phrases + ["- " * 40 + "end", "start " + "- " * 30] + texts()[:80]
     found = [set() for _ in rows]
     for r in find_repeated_passages(odd_documents(spark, rows), size=12).collect():
         found[r.doc_id] |= set(range(r.start, r.end))

@@ -94,9 +94,10 @@ def _pieces(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
                     if p in normal:
                         out.append((b["_row"][i], s, a, b" ".join(words[s:e + size]), p - s))
                     elif p in hot:
+                        # Equal windows are one piece wherever their anchor was first seen, so the place is 0 for all.
                         own = word_hashes(words[s:e + size])
                         for k, group in enumerate(run_hashes(own, size).view(np.int64).tolist()):
-                            out.append((b["_row"][i], s + k, group, b" ".join(words[s + k:s + k + size]), p - s - k))
+                            out.append((b["_row"][i], s + k, group, b" ".join(words[s + k:s + k + size]), 0))
                 if len(out) >= 20_000:
                     yield dict(zip(names, zip(*out)))
                     out = []
