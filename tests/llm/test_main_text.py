@@ -20,6 +20,12 @@ def marked(texts):
 def test_blocks_of_untidy_markup():
     page = blocks("<title>no</title><script>var t='</p>';</script><p><b>One &amp;\n two<br>three<p>four</p><!-- x --><li>five<li>six")
     assert [b.text for b in page] == ["One & two three", "four", "five", "six"]
+    head = "<html><head><meta charset=utf-8><title>no</title><noscript><img src=x>no</noscript> <style>p {}</style>\n"
+    for start in ("<body>", "</head><body>", "", "</head>"):
+        page = blocks(f"{head}{start}<article><h1>One</h1><p>two</article>three")
+        assert [(b.text, "<article>" in b.around, "<head>" in b.around) for b in page] == [
+            ("One", True, False), ("two", True, False), ("three", False, False)]
+    assert [b.text for b in blocks(f"{head}One<p>two")] == ["One", "two"]
 
 
 def test_accuracy_on_held_out_layouts():

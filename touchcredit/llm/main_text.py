@@ -31,6 +31,7 @@ TRAINING_BLOCKS = 50  # of each page
 LAYOUTS_PER_PAGE = 3
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("head title script style noscript template svg iframe object textarea select".split())
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _NAMES = re.compile(r"[a-z]+")
@@ -58,6 +59,8 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in _IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")  # this may be left open, too
         if tag not in _INLINE:
             self.flush()
         elif tag == "br":
@@ -84,6 +87,8 @@ class _Blocks(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.text.append(data)
             if any(t == "a" for t, _ in self.open[-4:]):
