@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import DOCUMENT, odd_documents
 from touchcredit.llm.graph import connected_components
 from touchcredit.llm.near_duplicates import (
-    frequent_runs, keep_one_of_each, near_duplicate_classes, shingles, signature, similarities, weigh,
+    band_hashes, frequent_runs, keep_one_of_each, near_duplicate_classes, shingles, signature, similarities, weigh,
 )
 
 
@@ -76,6 +76,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert [out[i] for i in range(len(texts))] == least
 
 
+def test_edited_copies_of_a_text_that_holds_a_third_of_all_rows_meet_it():
+    rng = np.random.default_rng(6)
+    text = np.sort(rng.integers(0, 2**63, 200).astype(np.uint64))
+    frequent = text, np.full(200, np.log1p(3) / np.log1p(100))
+
+    def buckets(runs):
+        return set(band_hashes(runs, weigh(runs, np.ones(len(runs)), frequent)).tolist())
+
+    for _ in range(500):  # each keeps 180 runs and has 20 new ones, a plain similarity of 0.82
+        edited = np.r_[rng.choice(text, 180, replace=False), rng.integers(0, 2**63, 20).astype(np.uint64)]
+        assert buckets(np.sort(edited)) & buckets(text)
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     assert near_duplicate_classes(empty).count() == keep_one_of_each(empty).count() == 0

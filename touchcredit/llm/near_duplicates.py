@@ -3,8 +3,9 @@
 A document is its runs of five words, each weighted by how often it occurs in
 the text and how rare it is in the corpus. Improved consistent weighted sampling
 draws 64 runs from a document such that two documents draw the same run with a
-probability equal to their weighted Jaccard similarity. Documents that agree in
-all four draws of a band meet in a bucket. The members of a bucket are compared, as
+probability equal to their weighted Jaccard similarity. Another 64 draws leave the
+weights out, as large groups of copies make their own runs frequent and thus light.
+Documents that agree in all four draws of a band meet in a bucket. The members of a bucket are compared, as
 whole documents, with the bucket's most central member, which joins most of them in
 one class. Only members that are still in different classes are then compared with each other.
 """
@@ -136,6 +137,18 @@ def similarities(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarr
     return (float(shared / union) if union else 0.0), len(i) / max(len(a[0]) + len(b[0]) - len(i), 1)
 
 
+def band_hashes(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The buckets of a document: those of its weighted runs and those of its plain ones, each once."""
+    found = []
+    for w in (weights, np.ones(len(runs))) if (weights != 1.0).any() else (weights,):
+        drawn = signature(runs, w).reshape(BANDS, ROWS)
+        band = np.arange(BANDS, dtype=np.uint64)
+        for k in range(ROWS):
+            band = mix(band) + drawn[:, k]
+        found.append(mix(band).view(np.int64))
+    return np.unique(np.concatenate(found))
+
+
 def _sign(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """Each row's ``text_key``, equal for texts of the same words, and the hashes of its bands."""
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
@@ -145,11 +158,7 @@ def _sign(texts: DataFrame, frequent: Broadcast) -> DataFrame:
                 texts = [b["_text"][i] for i in part]
                 for text, (runs, counts) in zip(texts, shingles(texts)):
                     keys.append(hashlib.md5(b" ".join(normalise(text).split())).digest() if len(runs) else None)
-                    drawn = signature(runs, weigh(runs, counts, frequent.value)).reshape(BANDS, ROWS)
-                    band = np.arange(BANDS, dtype=np.uint64)
-                    for k in range(ROWS):
-                        band = mix(band) + drawn[:, k]
-                    bands.append(mix(band).view(np.int64).tolist() if len(runs) else [])
+                    bands.append(band_hashes(runs, weigh(runs, counts, frequent.value)).tolist() if len(runs) else [])
             yield {"id": b["id"], "_row": b["_row"], "text_key": keys, "bands": bands}
 
     kind = texts.schema["id"].dataType.simpleString()
