@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm import (
-    automaton_dedup, chat, decontamination, main_text, mixing, near_duplicates, placement, repetition, suffix_dedup, warc,
+    automaton_dedup, chat, decontamination, hard_negatives, main_text, mixing, near_duplicates, periodic_runs, placement,
+    repetition, suffix_dedup, toxicity, warc,
 )
 from touchcredit.session import checkpoint_dir
 
@@ -85,3 +86,31 @@ def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     return automaton_dedup.remove_repeated_passages(_read(spark, root, "documents")).drop("kept")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from the table ``labels``.
+
+    A quarter of all documents, chosen by id, is held out: their labels are never
+    learned from, so that they show how good the scores are.
+    """
+    docs = _read(spark, root, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(True))
+    model = toxicity.train(docs, _read(spark, root, "labels"), ~held_out)
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the one with the most rounds, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negative_triples(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector, to train an embedding model on."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
