@@ -14,7 +14,7 @@ from touchcredit.schemas import (
     CREDIT_OFFERS, CHANNEL_REPORT, CONVERSIONS, SCORER_RESPONSES, SESSION_COSTS, SESSION_SOURCES, STORED_CREDIT,
 )
 from touchcredit.sources import conform as C
-from touchcredit.sources.store import finish_switch, read_path, table_exists, table_path
+from touchcredit.sources.store import finish_switch, parquet, read_path, table_exists, table_path
 
 
 class Inputs:
@@ -31,7 +31,7 @@ class Inputs:
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have."""
         finish_switch(self.spark, self.root, name)
-        return self.spark.read.parquet(table_path(self.root, name))
+        return parquet(self.spark, table_path(self.root, name))
 
     def has(self, name: str) -> bool:
         return table_exists(self.spark, self.root, name)

@@ -6,8 +6,9 @@ it. Paths may be any Hadoop file system URI (local, HDFS, object stores).
 
 Writes never leave a half-written or missing table behind: a replacement is
 written in full, then takes the live table's place by renaming. If a job dies
-between the two renames, the next access finishes the switch. Appends go through
-Spark's job commit, so a failed job adds no rows.
+between the two renames, the next access finishes the switch. Appended rows are
+written elsewhere, too, and moved into the table's folder as one subfolder, so
+that all of them become visible in one step or none does.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,29 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
     fs, a = _hadoop_path(spark, source)
     b = _hadoop_path(spark, target)[1]
     fs.mkdirs(b.getParent())
-    if not fs.rename(a, b):
+    try:
+        moved = fs.rename(a, b)
+    except Py4JJavaError as e:
+        raise OSError(f"Could not move {source} to {target}") from e
+    if not moved:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def _switch(spark: SparkSession, following: str, live: str) -> None:
+    """Put a complete version in a table's free place, unless another job has just done so."""
+    try:
+        _rename(spark, following, live)
+    except OSError:
+        if path_exists(spark, following) or not path_exists(spark, live):
+            raise
+
+
 def finish_switch(spark: SparkSession, root: str, name: str) -> None:
     """Put a table's complete new version in place if a job died after moving the old one away."""
     live, following = table_path(root, name), _next_path(root, name)
     if not path_exists(spark, live) and path_exists(spark, following):
         log.warning("Finishing the replacement of table %s that was cut short", name)
-        _rename(spark, following, live)
+        _switch(spark, following, live)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -73,7 +88,13 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table file or folder with its declared schema, columns matched by name."""
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+    return parquet(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
+
+
+def parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The rows of a table file, or of a folder and the subfolders that appends have added."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return (reader.schema(schema) if schema else reader).parquet(path)
 
 
 def scan_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -118,14 +139,22 @@ def write_new_table(df: DataFrame, root: str, name: str) -> None:
 
 
 def append_rows(df: DataFrame, root: str, name: str) -> None:
-    """Append rows through Spark's job commit: a failed job adds nothing."""
-    path = table_path(root, name)
+    """Append rows so that all of them become visible at once, or none if the job dies."""
     spark = df.sparkSession
+    live, added = table_path(root, name), _staging_path(root, name)
+    conform_columns(df, name).write.parquet(added)
     if table_exists(spark, root, name):
-        fs, p = _hadoop_path(spark, path)
+        fs, p = _hadoop_path(spark, live)
         if fs.isFile(p):
             _file_to_folder(spark, root, name)
-    conform_columns(df, name).write.mode("append").parquet(path)
+        _rename(spark, added, f"{live}/added-{added.rpartition('-')[2]}")
+    else:
+        _rename(spark, added, live)
+    spark.catalog.refreshByPath(live)
+
+
+def _staging_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
 
 
 def _clear_next(spark: SparkSession, root: str, name: str) -> str:
@@ -143,7 +172,7 @@ def _file_to_folder(spark: SparkSession, root: str, name: str) -> None:
     _rename(spark, following, table_path(root, name))
 
 
-_written: set[str] = set()  # tables whose present version this process wrote
+_replaced: dict[str, str] = {}  # by table, the version that this process wrote and then replaced itself
 
 
 def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> None:
@@ -151,18 +180,21 @@ def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> N
 
     At every moment the old or the new version is whole, and
     :func:`finish_switch` finds it. The version found by the first replacement
-    of a run stays under ``_staging`` as a backup; later ones are removed.
+    of a run stays under ``_staging`` as a backup. Of later ones the last stays, so that
+    queries that still read it can finish.
     """
-    live = table_path(root, name)
-    staging = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
+    live, staging = table_path(root, name), _staging_path(root, name)
     conform_columns(df, name).write.mode("errorifexists").parquet(staging)
     following = _clear_next(spark, root, name)
     _rename(spark, staging, following)
     old = f"{staging}.old"
     if existed := path_exists(spark, live):
         _rename(spark, live, old)
-    _rename(spark, following, live)
+    _switch(spark, following, live)
     spark.catalog.refreshByPath(live)
-    if existed and live in _written:
-        remove_own_path(spark, old)
-    _written.add(live)
+    if existed and live in _replaced:
+        if _replaced[live]:
+            remove_own_path(spark, _replaced[live])
+        _replaced[live] = old
+    else:
+        _replaced[live] = ""
