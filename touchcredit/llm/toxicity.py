@@ -79,19 +79,22 @@ def fit(texts: list[str], labels: list[int], looks: int = LOOKS, batch: int = 64
     text, word = _distinct(np.repeat(owner, WINDOW)[windows.ravel() < len(distinct)], windows[windows < len(distinct)])
     counts = np.diff(np.r_[starts, len(groups)])
     labels = np.array(labels, np.float32)
-
-    def leaning(place: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    # The number of texts of each label that hold each word and each letter group, some texts at a time.
+    held = np.zeros((2, WORDS)), np.zeros((2, LETTERS))
+    for some in np.split(np.arange(len(text)), np.searchsorted(text, np.arange(100, len(texts), 100))):
+        t, w = text[some], word[some]
+        n = counts[w]
+        group = groups[np.repeat(starts[w] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        for table, place, of in ((held[0], places[w], t), (held[1], group, np.repeat(t, n))):
+            of, place = _distinct(of, place)
+            table += [np.bincount(place, part[of], minlength=table.shape[1]) for part in (labels, 1 - labels)]
+
+    def leaning(table: np.ndarray) -> np.ndarray:
         """How much more often texts with label 1 hold each place than others do, as log odds; 0 for rare places."""
-        text, place = _distinct(text, place)
-        bad = np.bincount(place, labels[text], minlength=n)
-        good = np.bincount(place, 1 - labels[text], minlength=n)
-        odds = np.log((bad + 1) / (labels.sum() + 2)) - np.log((good + 1) / ((1 - labels).sum() + 2))
-        return np.where(bad + good >= LEAST_TEXTS, odds, 0).astype(np.float32)
-
-    # Letter groups of each pair of a text and a word.
-    n = counts[word]
-    group = groups[np.repeat(starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-    model = Network(leaning(places[word], text, WORDS), leaning(group, np.repeat(text, n), LETTERS))
+        odds = np.log((table[0] + 1) / (labels.sum() + 2)) - np.log((table[1] + 1) / ((1 - labels).sum() + 2))
+        return np.where(table.sum(axis=0) >= LEAST_TEXTS, odds, 0).astype(np.float32)
+
+    model = Network(*map(leaning, held))
     steps, shuffle = Steps(), np.random.default_rng(1)
     first = np.searchsorted(owner, np.arange(len(texts) + 1))
     for _ in range(-(-looks // len(texts))):
