@@ -45,9 +45,9 @@ def test_automaton_counts_sequences():
         assert list(automaton.repeated(w)) == expected
 
 
-@pytest.mark.parametrize("hot", [1000, 3])
-def test_exactly_the_repeated_windows_go(spark, monkeypatch, hot):
-    monkeypatch.setattr(passages, "HOT", hot)
+@pytest.mark.parametrize("limit", [500_000, 300])
+def test_exactly_the_repeated_windows_go(spark, monkeypatch, limit):
+    monkeypatch.setattr(passages, "GROUP_BYTES", limit)
     rows = texts()
     docs = odd_documents(spark, rows[:99]).union(odd_documents(spark, rows[99:]).where("doc_id < 100").selectExpr(
         "doc_id + 200 AS doc_id", "text", "lang", "source", "n_chars", "shard", "copy", "kept"))
@@ -76,9 +76,9 @@ def test_matches_that_are_no_neighbours_in_suffix_order():
         assert [{k for a, b in f for k in range(a, b)} for f in found] == covered([t for t, _ in rows], 12)
 
 
-@pytest.mark.parametrize("hot", [1000, 3, 1])
-def test_shared_passages_are_found(spark, monkeypatch, hot):
-    monkeypatch.setattr(passages, "HOT", hot)
+@pytest.mark.parametrize("limit", [500_000, 300, 0])
+def test_shared_passages_are_found(spark, monkeypatch, limit):
+    monkeypatch.setattr(passages, "GROUP_BYTES", limit)
     phrases = [" ".join([f"before{i}"] * (i % 2) + [f"p{k}" for k in range(8)] * 3 + [f"after{i}"]) for i in range(4)]
     rows = texts()[-8:] + phrases + ["- " * 40 + "end", "start " + "- " * 30] + texts()[:80]
     found = [set() for _ in rows]
@@ -94,3 +94,8 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [(r.doc_id, r.start, r.end) for r in find_repeated_passages(docs).collect()] == [(1, 0, 60)] * 2
     empty = spark.createDataFrame([], DOCUMENT)
     assert remove_repeated_passages(empty).count() == find_repeated_passages(empty).count() == 0
+
+
+def test_a_long_text_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "w " * 1_500_000), (2, "w " * 49)], "doc_id long, text string")
+    assert [tuple(r) for r in find_repeated_passages(docs).collect()] == [(1, 0, 1_500_000)]

@@ -5,7 +5,8 @@ with the least hash. Equal windows have equal anchors, so windows whose anchor o
 once in the corpus need no further look. Around the others, each document is cut
 into pieces, one per anchor, that hold just the windows of that anchor. Equal pieces
 are counted before they are shuffled. Pieces with the same anchor meet in one group,
-where a matcher finds what they share.
+where a matcher finds what they share. If the distinct pieces of an anchor are too many for one
+task, they are cut into their windows instead, and the windows are counted.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.llm.batches import chunks, map_rows, row_key, store, text_bytes
-from touchcredit.llm.hashing import run_hashes, word_hashes
+from touchcredit.llm.hashing import mix, run_hashes, word_hashes
 
 ANCHOR = 6
-HOT = 1000  # anchors that occur more often have their windows looked at one by one
+GROUP_BYTES = 500_000  # distinct pieces of an anchor that one task compares
 
 # Takes the distinct pieces of an anchor as (words, times it occurs, place of the anchor)
 # and gives the ranges of words in each piece that occur elsewhere, too.
@@ -63,7 +64,7 @@ def _by_text(texts: list[bytes], size: int) -> Iterator[tuple[int, list[bytes],
 
 
 def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
-    """For each text, the places of anchors that occur elsewhere, those of very frequent ones apart."""
+    """For each text, the places of anchors that occur elsewhere, too."""
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, np.ndarray]]:
         for b in batches:
             found = [(b["_row"][i], a, p, n) for i, _, (a, p, _, _, n) in _by_text(b["_text"], size) if len(a)]
@@ -74,30 +75,23 @@ def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
                        "n": np.concatenate([f[3] for f in found]).astype(np.int8)}
 
     every = store(map_rows(texts, "_row long, anchor long, place int, n byte", run))
-    often = store(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-                   .select("anchor", (F.col("n") > HOT).alias("hot")))
-    return store(every.drop("n").join(often, "anchor").groupBy("_row").agg(
-        F.collect_set(F.when(~F.col("hot"), F.col("place"))).alias("places"),
-        F.collect_set(F.when(F.col("hot"), F.col("place"))).alias("hot_places")))
+    often = store(every.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
+    return store(every.drop("n").join(often, "anchor").groupBy("_row").agg(F.collect_set("place").alias("places")))
 
 
 def _pieces(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """The pieces around shared anchors: where they start, their words, and the group they belong to."""
-    names = ("_row", "start", "group", "words", "place")
+    names = ("_row", "start", "group", "words", "place", "long")
 
     def run(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
         for b in batches:
             out: list[tuple] = []
             for i, words, (anchor, place, first, last, _) in _by_text(b["_text"], size):
-                normal, hot = set(b["places"][i]), set(b["hot_places"][i])
+                shared = set(b["places"][i])
                 for a, p, s, e in zip(anchor.tolist(), place.tolist(), first.tolist(), last.tolist()):
-                    if p in normal:
-                        out.append((b["_row"][i], s, a, b" ".join(words[s:e + size]), p - s))
-                    elif p in hot:
-                        # Equal windows are one piece wherever their anchor was first seen, so the place is 0 for all.
-                        own = word_hashes(words[s:e + size])
-                        for k, group in enumerate(run_hashes(own, size).view(np.int64).tolist()):
-                            out.append((b["_row"][i], s + k, group, b" ".join(words[s + k:s + k + size]), 0))
+                    if p in shared:
+                        # Only a phrase that is repeated over and over makes long pieces.
+                        out.append((b["_row"][i], s, a, b" ".join(words[s:e + size]), p - s, e - s > 20 * size))
                 if len(out) >= 20_000:
                     yield dict(zip(names, zip(*out)))
                     out = []
@@ -105,7 +99,34 @@ def _pieces(texts: DataFrame, shared: DataFrame, size: int) -> DataFrame:
                 yield dict(zip(names, zip(*out)))
 
     rows = texts.join(shared, "_row")
-    return map_rows(rows, "_row long, start int, group long, words binary, place int", run)
+    return map_rows(rows, "_row long, start int, group long, words binary, place int, long boolean", run)
+
+
+def _repeated_windows(pieces: DataFrame, size: int) -> DataFrame:
+    """The repeated ranges of each distinct piece, found by counting all windows of all pieces."""
+    def cut(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for b in batches:
+            for group, piece, words, n in zip(b["group"], b["piece"], b["words"], b["n"]):
+                own = word_hashes(words.split())
+                # Two hashes, since a corpus has too many windows for 64 bits to tell apart.
+                both = np.stack([run_hashes(own, size), run_hashes(mix(own), size)], axis=1).view(np.int64)
+                order = np.lexsort((both[:, 1], both[:, 0]))
+                first = np.flatnonzero(np.r_[True, (both[order[1:]] != both[order[:-1]]).any(axis=1)])
+                ranges = [merge((i, i + size) for i in at.tolist()) for at in np.split(order, first[1:])]
+                yield {"group": [group] * len(first), "piece": [piece] * len(first),
+                       "a": both[order[first], 0], "b": both[order[first], 1], "n": n * np.diff(np.r_[first, len(order)]),
+                       "ranges": [[{"start": x, "end": y} for x, y in r] for r in ranges]}
+
+    def join(batches: Iterable[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for b in batches:
+            yield {**b, "ranges": [[{"start": x, "end": y} for x, y in merge((r["start"], r["end"]) for r in rs)]
+                                   for rs in b["ranges"]]}
+
+    ranges = "ranges array<struct<start: int, end: int>>"
+    windows = store(map_rows(pieces, f"group long, piece long, a long, b long, n long, {ranges}", cut))
+    often = windows.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 1").select("a", "b")
+    found = windows.join(often, ["a", "b"]).groupBy("group", "piece").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    return map_rows(found, f"group long, piece long, {ranges}", join)
 
 
 def _match(pieces: DataFrame, size: int, matcher: Matcher) -> DataFrame:
@@ -130,9 +151,14 @@ def _match(pieces: DataFrame, size: int, matcher: Matcher) -> DataFrame:
             yield found()
 
     counted = pieces.groupBy("group", "piece").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct("words", "place")).alias("x"))
-    rows = counted.select("group", "piece", "x.words", "n", "x.place").repartition("group").sortWithinPartitions("group")
-    return map_rows(rows, "group long, piece long, ranges array<struct<start: int, end: int>>", run)
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("words", "place", "long")).alias("x"))
+    counted = store(counted.select("group", "piece", "x.words", "n", "x.place", "x.long"))
+    large = counted.groupBy("group").agg(F.sum(F.length("words")).alias("size"), F.max("long").alias("long"))
+    large = large.where((F.col("size") > GROUP_BYTES) | F.col("long")).select("group")
+    rows = counted.drop("long").join(large, "group", "left_anti").repartition("group").sortWithinPartitions("group")
+    matched = map_rows(rows, "group long, piece long, ranges array<struct<start: int, end: int>>", run)
+    rest = counted.join(large, "group", "left_semi").select("group", "piece", "words", "n")
+    return matched.unionByName(_repeated_windows(rest, size))
 
 
 def repeated_ranges(docs: DataFrame, size: int, matcher: Matcher, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
