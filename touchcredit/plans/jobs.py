@@ -198,12 +198,25 @@ def response_index(responses: DataFrame) -> DataFrame:
     ), RESPONSE_INDEX)
 
 
+def same_times(log: DataFrame, batch: DataFrame, margin: str = "0 seconds") -> DataFrame:
+    """The part of a log in which copies of a batch's responses can be: those that arrived in the same span.
+
+    Parquet keeps the least and greatest time of each file, so most files are skipped.
+    """
+    span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if span.lo is None:
+        return log.limit(0)
+    room = F.expr(f"INTERVAL {margin}")
+    return log.where(F.col("received_at").between(F.lit(str(span.lo)).cast("timestamp_ntz") - room,
+                                                  F.lit(str(span.hi)).cast("timestamp_ntz") + room))
+
+
 def record_responses(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
     """Append responses not yet in the response index; rejects are its non-accepted rows."""
     idx = response_index(responses)
     if table_exists(spark, root, RESPONSE_INDEX):
-        seen = read_path(spark, table_path(root, RESPONSE_INDEX), RESPONSE_INDEX).select("response_id")
-        idx = idx.join(seen, "response_id", "left_anti")
+        seen = same_times(read_path(spark, table_path(root, RESPONSE_INDEX), RESPONSE_INDEX), responses)
+        idx = idx.join(seen.select("response_id"), "response_id", "left_anti")
     idx = materialize(idx)
     if idx.take(1):
         append_rows(idx, root, RESPONSE_INDEX)
