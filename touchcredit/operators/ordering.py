@@ -123,6 +123,26 @@ def journey_scan(df: DataFrame, values: dict[str, Column], running: bool = True)
     return out.select(*keep, *[F.col(f"{n}_total") for n in cols], *extra)
 
 
+def previous_rows(df: DataFrame, key: str | list[str], order: list[str], value: Column) -> DataFrame:
+    """Add ``previous``: ``value`` in the row before, among the rows with the same key; NULL for the first.
+
+    ``df`` is range-partitioned by key and order, with the partition in ``_part``. A long group
+    spreads over many of them; the last value of each is handed on to the next.
+    """
+    key = [key] if isinstance(key, str) else key
+    piece = [*key, "_part"]
+    tails = df.groupBy(*piece).agg(F.max_by(value, F.struct(*order)).alias("_tail"))
+    tails = tails.select(*piece, F.lag("_tail").over(Window.partitionBy(*key).orderBy("_part")).alias("_carry"))
+    before = F.lag(value).over(Window.partitionBy(*piece).orderBy(*order))
+    return df.withColumn("previous", before).join(tails, piece).withColumn(
+        "previous", F.coalesce("previous", "_carry")).drop("_carry")
+
+
+def ranged_by(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned by ``order`` and written once, with the partition in ``_part``."""
+    return materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+
+
 def _running_in_partition(weight: str) -> callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()

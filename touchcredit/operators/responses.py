@@ -91,9 +91,9 @@ def flatten_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def credit_offers(responses: DataFrame) -> DataFrame:
+def credit_offers(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete credit entries with the arrival order used to pick among offers."""
-    flat = flatten_responses(responses, keep=("received_at",))
+    flat = flatten_responses(responses, keep=("received_at", *keep))
     return flat.where(
         F.col("conv_id").isNotNull() & F.col("session_id").isNotNull() & F.col("ihc").isNotNull()
     )

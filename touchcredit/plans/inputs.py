@@ -84,20 +84,26 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.raw(SCORER_RESPONSES)
 
+    @cached_property
+    def _hot(self) -> DataFrame:
+        # Counted on the raw tables: one column of each, no conformance needed.
+        return hot_users(self.raw(CONVERSIONS).select("user_id"), self.raw(SESSION_SOURCES).select("user_id"))
+
     def journeys(self, start_date: str | None = None, end_date: str | None = None,
-                 uncredited: bool = False, costs: bool = True) -> DataFrame:
-        """Journeys of all orders, or only of those without stored credit; the others are dropped before the join."""
+                 uncredited: bool = False, costs: bool = True, only: DataFrame | None = None) -> DataFrame:
+        """Journeys of all orders, or only of those without stored credit or whose ``conv_id`` is in ``only``;
+        the others are dropped before the join."""
         orders = self.conversions
+        if only is not None:
+            orders = orders.join(only.select("conv_id").distinct(), "conv_id", "left_semi")
         if uncredited:
             orders = orders.join(self.credit.select("conv_id").distinct(), "conv_id", "left_anti")
-        # Hot users are counted on the raw tables: one column of each, no conformance needed.
-        hot = hot_users(self.raw(CONVERSIONS).select("user_id"), self.raw(SESSION_SOURCES).select("user_id"))
-        return build_journeys(orders, self.sessions, self.costs if costs else None, start_date, end_date, hot=hot)
+        return build_journeys(orders, self.sessions, self.costs if costs else None, start_date, end_date, hot=self._hot)
 
     def touchpoint_rows(self, start_date: str | None = None, end_date: str | None = None,
-                        uncredited: bool = False) -> DataFrame:
+                        uncredited: bool = False, only: DataFrame | None = None) -> DataFrame:
         """Journeys with only the columns that scoring needs, so that positioning them writes no others."""
-        return self.journeys(start_date, end_date, uncredited, costs=False).select(*JOURNEY_FIELDS)
+        return self.journeys(start_date, end_date, uncredited, costs=False, only=only).select(*JOURNEY_FIELDS)
 
     @cached_property
     def positioned(self) -> DataFrame:

@@ -14,7 +14,10 @@ from touchcredit.functions.metrics import cost_per_order as _cpo
 from touchcredit.functions.metrics import return_on_ad_spend as _roas
 from touchcredit.operators import audits as A
 from touchcredit.operators import batches as B
+from touchcredit.operators import comparison as K
 from touchcredit.operators import journeys as J
+from touchcredit.operators import labels as L
+from touchcredit.operators import paths as P
 from touchcredit.operators import reporting as R
 from touchcredit.operators import responses as S
 from touchcredit.operators import touchpoints as T
@@ -75,6 +78,10 @@ def channel_label_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.channel_label_audit(Inputs(spark, root).sessions)
 
 
+def unify_channel_labels(spark: SparkSession, root: str) -> DataFrame:
+    return L.unify_channel_labels(Inputs(spark, root).sessions)
+
+
 # Journeys.
 
 def build_journeys(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +202,11 @@ def hourly_response_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.hourly_response_counts(Inputs(spark, root).responses)
 
 
+def credit_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return K.credit_drift_by_run(i.responses, i.sessions)
+
+
 def scorer_credit(spark: SparkSession, root: str) -> DataFrame:
     """Stored credit as it would be after loading the archived responses (nothing written)."""
     i = Inputs(spark, root)
@@ -233,8 +245,18 @@ def model_vs_scorer_credit(spark: SparkSession, root: str) -> DataFrame:
     return A.model_vs_scorer_credit(S.ingest_credit(i.responses, i.credit), i.model_rows, i.sessions)
 
 
+def removal_effect_attribution(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.removal_effect_attribution(i.sessions, i.conversions)
+
+
 # Reporting over stored credit.
 
+def touch_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return K.touch_rule_comparison(i.journeys(costs=False, only=i.credit), i.credit, i.sessions)
+
+
 def attributed_sessions(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return R.attributed_sessions(i.sessions, i.costs, i.credit, i.conversions)

@@ -487,3 +487,37 @@ SELECT column_name, true AS present, nulls FROM (
                   count(*) FILTER (WHERE impression_interaction IS NULL) AS impression_interaction
            FROM rj)
   ON COLUMNS(*) INTO NAME column_name VALUE nulls)"""
+
+UNIFY_CHANNEL_LABELS = CONFORMED + """,
+labels AS (
+  SELECT channel_name, count(*) AS sessions,
+         lower(regexp_replace(strip_accents(nfc_normalize(replace(channel_name, 'ﬁ', 'fi'))), '[^\\p{L}\\p{N}]', '', 'g')) AS core
+  FROM s GROUP BY channel_name),
+keyed AS (SELECT *, CASE WHEN core = '' THEN channel_name ELSE '' END AS own FROM labels)
+SELECT channel_name,
+       first_value(channel_name) OVER (PARTITION BY core, own ORDER BY sessions DESC, channel_name) AS unified_name, sessions
+FROM keyed"""
+
+TOUCH_RULE_COMPARISON = CONFORMED + """,
+o AS (SELECT conv_id, any_value(revenue) AS revenue FROM j WHERE conv_id IN (SELECT conv_id FROM cr) GROUP BY conv_id),
+given AS (
+  SELECT channel_name, revenue, (i = 1)::DOUBLE AS f, (i = n)::DOUBLE AS l, 1.0 / n AS e, 0.0 AS g
+  FROM pos WHERE conv_id IN (SELECT conv_id FROM cr)
+  UNION ALL
+  SELECT s.channel_name, o.revenue, 0, 0, 0, cr.ihc FROM cr JOIN o USING (conv_id) JOIN s USING (session_id))
+SELECT channel_name, sum(f) AS first_touch, sum(l) AS last_touch, sum(e) AS linear, sum(g) AS stored,
+       sum(f * revenue) AS first_touch_revenue, sum(l * revenue) AS last_touch_revenue,
+       sum(e * revenue) AS linear_revenue, sum(g * revenue) AS stored_revenue
+FROM given GROUP BY channel_name"""
+
+CREDIT_DRIFT_BY_RUN = CONFORMED + "," + RESPONSES.strip().removeprefix("WITH") + """,
+offers AS (
+  SELECT conv_id, session_id, response_id, arg_min(ihc, position) AS ihc
+  FROM flat WHERE conv_id IS NOT NULL AND session_id IS NOT NULL AND ihc IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT run_id, session_id, ihc,
+         lag(ihc) OVER (PARTITION BY conv_id, session_id ORDER BY received_at, response_id) AS before
+  FROM offers JOIN r1 USING (response_id))
+SELECT run_id, channel_name, count(*) AS repeats, count(*) FILTER (ihc <> before) AS changed,
+       sum(before) AS old_ihc, sum(ihc) AS new_ihc, sum(abs(ihc - before)) AS absolute_change
+FROM compared LEFT JOIN s USING (session_id) WHERE before IS NOT NULL GROUP BY run_id, channel_name"""
