@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchcredit.operators import batches as B
 from touchcredit.operators import reporting as R
 from touchcredit.operators import responses as S
-from touchcredit.operators.audits import journey_null_audit, log_null_audit
+from touchcredit.operators.audits import credit_conservation_check, journey_null_audit, log_null_audit
 from touchcredit.operators.journeys import check_date_range, journey_stats, raw_journeys
 from touchcredit.operators.model import DEFAULT_RULES, phase_shares, redistribute
 from touchcredit.operators.scoring import score_batches
@@ -30,7 +30,8 @@ from touchcredit.schemas import (
 )
 from touchcredit.session import materialize
 from touchcredit.sources.archive import archive_responses, next_response_id
-from touchcredit.sources.export import export_report_csv
+from touchcredit.sources.export import export_report_csv, export_requests, read_touchpoints
+from touchcredit.sources.http import HttpScorer
 from touchcredit.sources.store import (
     append_rows, conform_columns, finish_switch, read_path, replace_table, table_exists, table_path,
 )
@@ -155,6 +156,11 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
     credit = materialize(model_credit(todo, rules))
     if credit.take(1):
         append_rows(credit, root, STORED_CREDIT)
+    return _finish_run(spark, root, output)
+
+
+def _finish_run(spark: SparkSession, root: str, output: str | None) -> DataFrame:
+    """Refresh the stored report, export it to a new file if there is a folder for it, and return it with CPO and ROAS."""
     report = refresh_report(spark, root)
     path = _export_path(output)
     if path:
@@ -162,6 +168,72 @@ def run_attribution(spark: SparkSession, root: str, output: str | None = None,
     return R.with_kpis(report)
 
 
+def replace_order_credit(spark: SparkSession, root: str, credit: DataFrame) -> None:
+    """Replace everything stored about the credit of the orders in ``credit``, set-aside rows and
+    streamed offers included; all other rows stay verbatim.
+
+    ``credit`` must be whole orders. The credit table is replaced first, in one step. A job
+    that dies before the offers log is replaced leaves offers for pairs that ``credit`` lacks; a rerun removes them.
+    """
+    orders = credit.select("conv_id").distinct()
+    i = Inputs(spark, root)
+    kept = i.raw(STORED_CREDIT).join(orders, "conv_id", "left_anti")
+    replace_table(spark, root, STORED_CREDIT, kept.unionByName(credit.select(*PAIR, "ihc")))
+    if i.has(CREDIT_OFFERS):
+        offers = i.raw(CREDIT_OFFERS)
+        if offers.join(orders, "conv_id", "left_semi").take(1):
+            replace_table(spark, root, CREDIT_OFFERS, offers.join(orders, "conv_id", "left_anti"))
+
+
+def reattribute_period(spark: SparkSession, root: str, start_date: str, end_date: str,
+                       output: str | None = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Credit all orders of an inclusive date range afresh with the built-in model.
+
+    Orders with a journey lose all their stored credit, whoever gave it; other credit stays. The
+    report is then recomputed, stored and exported as in :func:`run_attribution`. Bounds are checked before any
+    write. Running it again, also after a crash, ends with the same tables.
+    """
+    bounds = check_date_range(start_date, end_date)
+    if bounds is None:
+        raise ValueError("Both start_date and end_date are needed")
+    ensure_tables(spark, root).collect()
+    credit = materialize(model_credit(Inputs(spark, root).touchpoint_rows(*bounds), rules))
+    if credit.take(1):
+        replace_order_credit(spark, root, credit)
+    return _finish_run(spark, root, output)
+
+
+def repair_scorer_credit(spark: SparkSession, root: str, rules=DEFAULT_RULES) -> DataFrame:
+    """Load the archived responses, then credit afresh every order whose credit is broken.
+
+    An order is broken if its credit doesn't sum to one or names sessions outside its journey, as
+    failed, cut and re-sent batches leave it. It gets the built-in model's credit as a whole; broken orders without
+    a journey and all other credit stay. The stored report is refreshed. Returns the stored credit.
+    """
+    ensure_tables(spark, root).collect()
+    credit = ingest_scorer_responses(spark, root)
+    i = Inputs(spark, root)
+    broken = materialize(credit_conservation_check(credit, i.conversions, i.sessions).where("status = 'bad'").select("conv_id"))
+    mended = materialize(model_credit(i.touchpoint_rows(only=broken), rules))
+    if mended.take(1):
+        replace_order_credit(spark, root, mended)
+    refresh_report(spark, root)
+    return Inputs(spark, root).credit
+
+
+def export_touchpoints(spark: SparkSession, root: str, path: str, start_date: str | None = None,
+                       end_date: str | None = None, batch_size: int = B.BATCH_SIZE, rules=DEFAULT_RULES) -> DataFrame:
+    """Write the scoring requests of all uncredited orders to ``path``, one JSON document per line, and read them back.
+
+    An earlier export steps aside as a whole (see :func:`touchcredit.sources.export.export_requests`).
+    """
+    bounds = check_date_range(start_date, end_date)
+    rows = Inputs(spark, root).touchpoint_rows(*(bounds or (None, None)), uncredited=True)
+    batched = B.assign_batches(position_journeys(rows), batch_size)
+    export_requests(B.build_requests(format_touchpoints(batched, "global_position", "batch_id"), rules), path)
+    return read_touchpoints(spark, path)
+
+
 def ingest_scorer_responses(spark: SparkSession, root: str) -> DataFrame:
     """Load the archived responses: record every response and whether it was accepted,
     append the first offer of every unseen pair to the stored credit, and
@@ -234,7 +306,7 @@ def stored_rejects(spark: SparkSession, root: str) -> DataFrame:
 def score_and_archive(spark: SparkSession, root: str, scorer: Callable[[str], str],
                       run_id: int | None = None, batch_size: int = B.BATCH_SIZE,
                       whole_journeys: bool = False, max_attempts: int = 3, retry_delay: float = 5.0,
-                      concurrency: int = 4, start_date: str | None = None,
+                      concurrency: int = 16, start_date: str | None = None,
                       end_date: str | None = None, only_uncredited: bool = False) -> DataFrame:
     """Build journeys, cut batches, score each request and archive the responses.
 
@@ -257,6 +329,21 @@ def score_and_archive(spark: SparkSession, root: str, scorer: Callable[[str], st
     return Inputs(spark, root).responses.where(F.col("run_id") == run_id)
 
 
+def http_scoring(spark: SparkSession, root: str, scorer: HttpScorer, max_attempts: int = 3,
+                 retry_delay: float = 5.0, concurrency: int = 16) -> DataFrame:
+    """Post every scoring request to a hosted scorer, archive the answers and return the log of calls.
+
+    One row per attempt: ``batch_id``, ``attempt``, ``url``, ``touchpoints`` (the number posted), ``http_status``
+    (NULL without an answer) and ``succeeded``.
+    """
+    batched = B.assign_batches(Inputs(spark, root).positioned)
+    requests = materialize(B.build_requests(format_touchpoints(batched, "global_position", "batch_id")))
+    scored = score_batches(requests, scorer, max_attempts, retry_delay, concurrency)
+    archive_responses(scored, root, _next_run_id(spark, root), next_response_id(spark, root))
+    log = scored.select("batch_id", F.inline("calls")).join(requests.select("batch_id", "touchpoints"), "batch_id")
+    return log.select("batch_id", "attempt", F.lit(scorer.url).alias("url"), "touchpoints", "http_status", "succeeded")
+
+
 def _next_run_id(spark: SparkSession, root: str) -> int:
     if not table_exists(spark, root, "scorer_responses"):
         return 1
@@ -280,8 +367,4 @@ def run_attribution_external(spark: SparkSession, root: str, scorer: Callable[[s
     score_and_archive(spark, root, scorer, start_date=start_date, end_date=end_date,
                       only_uncredited=True, **scoring)
     ingest_scorer_responses(spark, root)
-    report = refresh_report(spark, root)
-    path = _export_path(output)
-    if path:
-        export_report_csv(report, path)
-    return R.with_kpis(report)
+    return _finish_run(spark, root, output)
