@@ -6,15 +6,17 @@ from pyspark.sql import SparkSession
 
 from touchcredit.schemas import SCHEMAS
 
-DAY = "2024-01-01"
+EVE, DAY = "2026-10-04", "2026-10-05"
 
+# Made-up visitors: the first comes back in the morning and orders, the second orders at once and returns at night.
 SESSIONS = [
-    ("s1", "u1", DAY, "10:00:00", "Organic", 1, 0, 1),
-    ("s2", "u1", DAY, "11:00:00", "Paid", 0, 1, 1),
-    ("s3", "u2", DAY, "12:00:00", "Social", 1, 1, 0),
+    ("s1", "u1", EVE, "21:30:00", "Podcast", 0, 0, 0),
+    ("s2", "u1", DAY, "08:15:00", "Price Comparison", 0, 0, 1),
+    ("s3", "u2", DAY, "06:00:00", "Podcast", 0, 1, 0),
+    ("s4", "u2", DAY, "23:10:00", "Direct", 1, 0, 0),
 ]
-COSTS = [("s1", 10.0), ("s2", 20.0), ("s3", 15.0)]
-CONVERSIONS = [("c1", "u1", DAY, "12:00:00", 100.0), ("c2", "u2", DAY, "13:00:00", 200.0)]
+COSTS = [("s1", 4.0), ("s2", 0.6), ("s4", 0.0)]
+CONVERSIONS = [("c1", "u1", DAY, "09:45:00", 80.0), ("c2", "u2", DAY, "06:30:00", 35.5)]
 
 
 def frames(spark: SparkSession, sessions=SESSIONS, costs=COSTS, conversions=CONVERSIONS, credit=()):

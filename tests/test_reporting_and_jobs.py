@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import CONVERSIONS, DAY, frames, write_warehouse
+from tests.fixtures import CONVERSIONS, DAY, EVE, frames, write_warehouse
 from touchcredit.operators import reporting as R
 from touchcredit.operators.responses import filter_ok_responses, flatten_responses, response_rejects
 from touchcredit.operators.scoring import call_with_retries, score_batches
@@ -40,14 +40,14 @@ def test_cost_counts_once_per_credit_row_by_default(spark):
     s, k, c, cr = frames(spark, conversions=conv, credit=credit)
     per_row = _report_rows(R.channel_daily_report(s, k, cr, c))
     per_session = _report_rows(R.channel_daily_report(s, k, cr, c, R.PER_SESSION))
-    assert per_row[("Organic", DAY)][0] == 20.0
-    assert per_session[("Organic", DAY)][0] == 10.0
+    assert per_row[("Podcast", EVE)][0] == 8.0
+    assert per_session[("Podcast", EVE)][0] == 4.0
 
 
 def test_uncredited_groups_stay_with_infinite_cpo(spark):
     s, k, c, cr = frames(spark, conversions=[])
     rep = R.with_kpis(R.channel_daily_report(s, k, cr, c)).collect()
-    assert len(rep) == 3
+    assert len(rep) == 4
     assert all(r.ihc == 0.0 and r.CPO == float("inf") and r.ROAS == 0.0 for r in rep)
 
 
@@ -198,7 +198,7 @@ def test_run_records_set_aside_rows_once(spark, scratch_dir):
 
 
 def test_statistics_job_warns_about_nulls(spark, scratch_dir, caplog):
-    sessions = [("s1", "u1", DAY, "10:00:00", "Organic", None, 0, 1), ("s3", "u2", DAY, "12:00:00", "Social", 1, 1, 0)]
+    sessions = [("s1", "u1", DAY, "08:00:00", "Podcast", None, 0, 1), ("s3", "u2", DAY, "05:00:00", "Direct", 1, 1, 0)]
     root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), sessions=sessions)
     with caplog.at_level("WARNING"):
         stats = jobs.run_journey_stats(spark, root).first()
@@ -209,7 +209,7 @@ def test_statistics_job_warns_about_nulls(spark, scratch_dir, caplog):
 def test_run_without_orders_still_writes_the_report(spark, scratch_dir):
     root = write_warehouse(spark, os.path.join(scratch_dir, "wh"), conversions=[])
     rows = jobs.run_attribution(spark, root, output=os.path.join(scratch_dir, "out")).collect()
-    assert len(rows) == 3
+    assert len(rows) == 4
     assert all(r.ihc == 0.0 and r.CPO == float("inf") for r in rows)
     assert Inputs(spark, root).raw("attribution_customer_journey").count() == 0
 

@@ -276,11 +276,12 @@ def same_times(log: DataFrame, batch: DataFrame, margin: str = "0 seconds") -> D
     Parquet keeps the least and greatest time of each file, so most files are skipped.
     """
     span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    unknown = F.col("received_at").isNull()
     if span.lo is None:
-        return log.limit(0)
+        return log.where(unknown)
     room = F.expr(f"INTERVAL {margin}")
-    return log.where(F.col("received_at").between(F.lit(str(span.lo)).cast("timestamp_ntz") - room,
-                                                  F.lit(str(span.hi)).cast("timestamp_ntz") + room))
+    lo, hi = (F.lit(str(t)).cast("timestamp_ntz") for t in span)
+    return log.where(unknown | F.col("received_at").between(lo - room, hi + room))
 
 
 def record_responses(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
