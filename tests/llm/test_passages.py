@@ -45,7 +45,7 @@ def test_automaton_counts_sequences():
         assert list(automaton.repeated(w)) == expected
 
 
-@pytest.mark.parametrize("limit", [500_000, 300])
+@pytest.mark.parametrize("limit", [5_000_000, 300])
 def test_exactly_the_repeated_windows_go(spark, monkeypatch, limit):
     monkeypatch.setattr(passages, "GROUP_BYTES", limit)
     rows = texts()
@@ -76,7 +76,7 @@ def test_matches_that_are_no_neighbours_in_suffix_order():
         assert [{k for a, b in f for k in range(a, b)} for f in found] == covered([t for t, _ in rows], 12)
 
 
-@pytest.mark.parametrize("limit", [500_000, 300, 0])
+@pytest.mark.parametrize("limit", [5_000_000, 300, 0])
 def test_shared_passages_are_found(spark, monkeypatch, limit):
     monkeypatch.setattr(passages, "GROUP_BYTES", limit)
     phrases = [" ".join([f"before{i}"] * (i % 2) + [f"p{k}" for k in range(8)] * 3 + [f"after{i}"]) for i in range(4)]

@@ -21,7 +21,9 @@ from touchcredit.llm.batches import chunks, map_rows, row_key, store, text_bytes
 from touchcredit.llm.hashing import mix, run_hashes, word_hashes
 
 ANCHOR = 6
-GROUP_BYTES = 500_000  # distinct pieces of an anchor that one task compares
+# Distinct pieces of an anchor that one task compares. So many take 20 MB and a second as sorted
+# suffixes, and 250 MB and three seconds as an automaton.
+GROUP_BYTES = 5_000_000
 
 # Takes the distinct pieces of an anchor as (words, times it occurs, place of the anchor)
 # and gives the ranges of words in each piece that occur elsewhere, too.
