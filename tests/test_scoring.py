@@ -82,3 +82,11 @@ def test_failed_calls_are_retried_and_never_show_the_key():
 def test_the_scorer_can_be_sent_to_executors():
     assert repr(pickle.loads(pickle.dumps(HttpScorer("https://scorer.invalid", "k", "orders")))) == \
         "HttpScorer(https://scorer.invalid?conv_type_id=orders)"
+
+
+def test_command_line_takes_the_dates_of_a_backfill():
+    from touchcredit.__main__ import build_parser
+    args = build_parser().parse_args(["reattribute-period", "--root", "r", "--start-date", "2026-11-01", "--end-date", "2026-11-30"])
+    assert (args.start_date, args.end_date, args.output) == ("2026-11-01", "2026-11-30", None)
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["reattribute-period", "--root", "r"])

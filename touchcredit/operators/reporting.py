@@ -6,7 +6,7 @@ groups without credit are kept with credit 0.
 
 Cost can be counted two ways:
 
-* ``per_attribution`` (default, as the original report does): the report is
+* ``per_attribution`` (default): the report is
   summed over the fan-out of sessions to credit rows, so a session credited to
   k orders counts its cost k times. This overstates spend;
 * ``per_session``: each session's cost counts once.

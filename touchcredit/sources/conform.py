@@ -1,6 +1,6 @@
 """Enforce the declared keys and NOT NULL rules on raw exported tables.
 
-Parquet files, unlike the original database, accept rows that break a primary
+Parquet files, unlike a database, accept rows that break a primary
 key or a NOT NULL rule. Conforming sets those rows aside with a reason instead
 of failing or silently keeping them:
 
