@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import DOCUMENT, documents, odd_documents
 from touchcredit.llm.mixing import mix_sources, repetition_rates
@@ -66,3 +67,11 @@ def test_mixing_takes_odd_rows(spark):
     assert {r.source for r in mix_sources(docs, {"s": 2.0}).collect()} == {"s"}
     with pytest.raises(ValueError):
         mix_sources(documents(spark, ["a"]), {"s0": -1})
+
+
+def test_input_columns_may_have_any_name(spark):
+    names = ["_slot", "_row", "_source", "_from", "_n", "_draws", "_cdf", "_order", "_doc", "_m"]
+    docs = odd_documents(spark, ["some text", "more"]).select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    for out in (mix_sources(docs), place_on_shards(docs, ["a", "b"])):
+        assert out.columns[:-1] == docs.columns
+        assert all([r[n] for n in names] == names for r in out.collect()) and out.count() > 0

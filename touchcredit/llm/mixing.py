@@ -81,10 +81,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     copies = F.aggregate(
         F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
         lambda n, i: n + F.size(F.filter("_cdf", lambda c: c < _uniform(F.col("_row"), i))))
-    drawn = (docs.select(*keep).withColumn("_row", row)
-             .join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
+    # The input columns travel as one value, so that none can clash with the names used here.
+    drawn = (docs.select(F.struct(*keep).alias("_doc"), docs[source_col].alias("_from"), row.alias("_row"))
+             .join(rates, F.col("_from").eqNullSafe(F.col("_source")))
              .withColumn("_n", copies).where("_n > 0")
-             .select(*keep, "_row", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy")))
+             .select("_doc", "_row", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy")))
     order = F.xxhash64(F.lit(seed + 1), "_row", "copy")
     return (drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .select(*keep, "copy"))
+            .select("_doc.*", "copy"))

@@ -70,6 +70,7 @@ def place_on_shards(docs: DataFrame, shards: Sequence[str], slots: int | None =
     if slots <= BROADCAST_SLOTS:
         table = F.broadcast(table)
     key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(text_col))
-    keep = [c for c in docs.columns if c.lower() not in ("shard", "_slot")]
-    return (docs.withColumn("_slot", F.pmod(key, F.lit(slots))).select(*keep, "_slot")
-            .join(table, "_slot").select(*keep, "shard"))
+    keep = [c for c in docs.columns if c.lower() != "shard"]
+    # The input columns travel as one value, so that none can clash with the names used here.
+    return (docs.select(F.struct(*keep).alias("_doc"), F.pmod(key, F.lit(slots)).alias("_slot"))
+            .join(table, "_slot").select("_doc.*", "shard"))
