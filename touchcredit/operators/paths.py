@@ -1,14 +1,15 @@
-"""Channel credit from all visitors' paths, with and without an order.
+"""What visitors' paths tell: the sequences that lead to orders, and each channel's part in them.
 
-Each journey is a path that ends in an order; a user's sessions that are in no journey
+:func:`conversion_paths` lists the sequences. :func:`removal_effect_attribution` gives channels
+credit from all paths, with and without an order. Each journey is a path that ends in an order; a user's sessions that are in no journey
 are one path that ends without. The steps of all paths (start to first channel,
 channel to next channel, last channel to the end) make a Markov chain with absorbing ends.
 A channel's removal effect is the part of all orders that would be lost if every step into
 it ended without an order.
 
-The journeys of a user share their beginnings, so the steps are counted on the
+The journeys of a user share their beginnings, so both work on the
 user's sorted sessions without building any journey: a step counts as often as
-orders follow it.
+orders follow it, and an order's path is the beginning of its user's.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import conversion_moments, conversion_revenue, session_moments
+from touchcredit.operators.labels import unify_channel_labels
 from touchcredit.operators.ordering import PIECE, journey_scan, previous_rows, with_journey_positions
 from touchcredit.session import materialize
 
@@ -26,18 +28,62 @@ START, ORDER, NOTHING = "start", "order", "nothing"
 MAX_CHANNELS = 5_000
 
 
-def path_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """How often each step occurs: ``source`` and ``target`` (NULL at the start and the ends), ``end``
-    (``order`` or ``nothing`` for a path's last step) and ``steps``."""
+def user_timelines(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Every valid session (``kind`` 0) and order (``kind`` 1) with its ``position`` among those of its user.
+
+    The user is in ``conv_id``, the key that :func:`touchcredit.operators.ordering.journey_scan` works by.
+    """
     s = session_moments(sessions).where("session_datetime IS NOT NULL").select(
         F.col("user_id").alias("conv_id"), F.col("session_datetime").alias("moment"), F.lit(0).alias("kind"),
-        "event_date", "event_time", F.col("session_id").alias("id"), "channel_name")
+        "event_date", "event_time", F.col("session_id").alias("id"), "channel_name",
+        F.lit(None).cast("double").alias("revenue"))
     # Orders sort behind the sessions of their second, which belong to their journeys.
     o = conversion_moments(conversions).where("conv_datetime IS NOT NULL").select(
         F.col("user_id").alias("conv_id"), F.col("conv_datetime").alias("moment"), F.lit(1).alias("kind"),
         F.lit("").alias("event_date"), F.lit("").alias("event_time"), F.col("conv_id").alias("id"),
-        F.lit(None).cast("string").alias("channel_name"))
-    rows = with_journey_positions(s.unionByName(o), ("conv_id", "moment", "kind", "event_date", "event_time", "id"))
+        F.lit(None).cast("string").alias("channel_name"), "revenue")
+    return with_journey_positions(s.unionByName(o), ("conv_id", "moment", "kind", "event_date", "event_time", "id"))
+
+
+def conversion_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """One row per sequence of channels that led to an order: ``path``, ``orders``, ``revenue``, ``sessions``, ``mean_hours``.
+
+    Channels go by their unified names, and neighbouring sessions of one channel are one step.
+    ``sessions`` counts them all; ``mean_hours`` is the mean time from an order's first session to the order.
+
+    Orders between the same two steps of a user share a path, so they are added up before it is
+    written out. A path is one value, however long: a user's steps up to the last order must fit in a row.
+    """
+    names = unify_channel_labels(sessions).select("channel_name", "unified_name")
+    named = sessions.join(names, "channel_name").withColumn("channel_name", F.col("unified_name"))
+    rows = user_timelines(named, conversions)
+    visits = previous_rows(rows.where("kind = 0"), "conv_id", ["position"], F.col("channel_name"))
+    visits = visits.withColumn("step", (~F.col("previous").eqNullSafe(F.col("channel_name"))).cast("long"))
+    marked = visits.drop("previous").unionByName(rows.where("kind = 1").withColumn("step", F.lit(0).cast("long")))
+    marked = journey_scan(marked, {
+        "_steps": F.col("step"), "_visits": 1 - F.col("kind").cast("long"), "_orders": F.col("kind").cast("long")})
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("moment"))
+    marked = materialize(marked.where("kind = 1 OR (step = 1 AND _orders_upto < _orders_total)").select(
+        F.col("conv_id").alias("user_id"), "kind", F.col("_steps_upto").alias("step"), "channel_name", "revenue",
+        F.col("_visits_upto").alias("sessions"), seconds.alias("seconds")))
+    steps = marked.where("kind = 0").groupBy("user_id").agg(
+        F.min("seconds").alias("start"),
+        F.array_sort(F.collect_list(F.struct("step", "channel_name")))["channel_name"].alias("steps"))
+    orders = marked.where("kind = 1 AND step > 0").groupBy("user_id", "step").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"), F.sum("sessions").alias("sessions"),
+        F.sum("seconds").alias("seconds"))
+    paths = orders.join(steps, "user_id").select(
+        F.slice("steps", F.lit(1), F.col("step").cast("int")).alias("path"), "orders", "revenue", "sessions",
+        (F.col("seconds") - F.col("orders") * F.col("start")).alias("seconds"))
+    return paths.groupBy("path").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("sessions").alias("sessions"),
+        (F.sum("seconds") / F.sum("orders") / 3600).alias("mean_hours"))
+
+
+def path_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """How often each step occurs: ``source`` and ``target`` (NULL at the start and the ends), ``end``
+    (``order`` or ``nothing`` for a path's last step) and ``steps``."""
+    rows = user_timelines(sessions, conversions)
     rows = journey_scan(rows, {"_orders": F.col("kind").cast("long"), "_visits": 1 - F.col("kind").cast("long")})
     visits = rows.where("kind = 0").select(
         *PIECE, "position", F.struct("channel_name", (F.col("_orders_total") - F.col("_orders_upto")).alias("orders")).alias("here"),

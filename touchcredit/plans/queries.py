@@ -14,7 +14,9 @@ from touchcredit.functions.metrics import cost_per_order as _cpo
 from touchcredit.functions.metrics import return_on_ad_spend as _roas
 from touchcredit.operators import audits as A
 from touchcredit.operators import batches as B
+from touchcredit.operators import cohorts as H
 from touchcredit.operators import comparison as K
+from touchcredit.operators import intervals as V
 from touchcredit.operators import journeys as J
 from touchcredit.operators import labels as L
 from touchcredit.operators import paths as P
@@ -250,6 +252,11 @@ def removal_effect_attribution(spark: SparkSession, root: str) -> DataFrame:
     return P.removal_effect_attribution(i.sessions, i.conversions)
 
 
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.conversion_paths(i.sessions, i.conversions)
+
+
 # Reporting over stored credit.
 
 def touch_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -308,6 +315,16 @@ def cost_double_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return R.cost_double_count_audit(i.sessions, i.costs, i.credit, i.conversions)
 
 
+def channel_revenue_intervals(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return V.channel_revenue_intervals(i.credit, i.conversions, i.sessions)
+
+
+def acquisition_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return H.acquisition_cohorts(i.sessions, i.costs, i.conversions)
+
+
 def credit_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return A.credit_conservation_check(i.credit, i.conversions, i.sessions)

@@ -488,15 +488,49 @@ SELECT column_name, true AS present, nulls FROM (
            FROM rj)
   ON COLUMNS(*) INTO NAME column_name VALUE nulls)"""
 
-UNIFY_CHANNEL_LABELS = CONFORMED + """,
+_UNIFIED = CONFORMED + """,
 labels AS (
   SELECT channel_name, count(*) AS sessions,
          lower(regexp_replace(strip_accents(nfc_normalize(replace(channel_name, 'ﬁ', 'fi'))), '[^\\p{L}\\p{N}]', '', 'g')) AS core
   FROM s GROUP BY channel_name),
-keyed AS (SELECT *, CASE WHEN core = '' THEN channel_name ELSE '' END AS own FROM labels)
-SELECT channel_name,
-       first_value(channel_name) OVER (PARTITION BY core, own ORDER BY sessions DESC, channel_name) AS unified_name, sessions
-FROM keyed"""
+keyed AS (SELECT *, CASE WHEN core = '' THEN channel_name ELSE '' END AS own FROM labels),
+unified AS (
+  SELECT channel_name,
+         first_value(channel_name) OVER (PARTITION BY core, own ORDER BY sessions DESC, channel_name) AS unified_name, sessions
+  FROM keyed)
+"""
+
+UNIFY_CHANNEL_LABELS = _UNIFIED + "SELECT * FROM unified"
+
+CONVERSION_PATHS = _UNIFIED + """,
+walked AS (
+  SELECT conv_id, i, unified_name, revenue, time_to_conv, lag(unified_name) OVER (PARTITION BY conv_id ORDER BY i) AS before
+  FROM pos JOIN unified USING (channel_name)),
+journeys AS (
+  SELECT conv_id, list(unified_name ORDER BY i) FILTER (before IS DISTINCT FROM unified_name) AS path,
+         any_value(revenue) AS revenue, count(*) AS sessions, max(time_to_conv) AS hours
+  FROM walked GROUP BY conv_id)
+SELECT path, count(*) AS orders, sum(revenue) AS revenue, sum(sessions) AS sessions, avg(hours) AS mean_hours
+FROM journeys GROUP BY path"""
+
+ACQUISITION_COHORTS = CONFORMED + """,
+orders AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY conv_datetime, conv_id) AS nth
+  FROM ct WHERE conv_datetime IS NOT NULL AND user_id <> 'anonymous'),
+customers AS (
+  SELECT o.user_id, any_value(o.conv_date)[:7] AS cohort_month, any_value(p.channel_name) FILTER (p.i = 1) AS channel_name,
+         coalesce(sum(p.cost), 0) AS cost
+  FROM orders o LEFT JOIN pos p USING (conv_id) WHERE o.nth = 1 GROUP BY o.user_id),
+cohorts AS (
+  SELECT cohort_month, channel_name, count(*) AS customers, sum(cost) AS acquisition_cost FROM customers GROUP BY ALL),
+months AS (
+  SELECT cohort_month, channel_name,
+         date_diff('month', (cohort_month || '-01')::DATE, (conv_date[:7] || '-01')::DATE)::INTEGER AS month_number,
+         count(DISTINCT user_id) AS buyers, count(*) AS orders, sum(revenue) AS revenue
+  FROM orders JOIN customers USING (user_id) GROUP BY ALL)
+SELECT m.cohort_month, m.channel_name, month_number, customers, acquisition_cost, buyers, orders, revenue,
+       sum(revenue) OVER (PARTITION BY m.cohort_month, m.channel_name ORDER BY month_number) AS cumulative_revenue
+FROM months m JOIN cohorts c ON c.cohort_month = m.cohort_month AND c.channel_name IS NOT DISTINCT FROM m.channel_name"""
 
 TOUCH_RULE_COMPARISON = CONFORMED + """,
 o AS (SELECT conv_id, any_value(revenue) AS revenue FROM j WHERE conv_id IN (SELECT conv_id FROM cr) GROUP BY conv_id),
