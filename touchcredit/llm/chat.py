@@ -9,13 +9,14 @@ snapshot of a longer one and is left out before rendering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.batches import settle
 from touchcredit.operators.ordering import PIECE, with_journey_positions
 
-TURNS_PER_ROW = 1000
 _SEEDS = (11, 12)  # two 64-bit hashes together
 
 
@@ -60,17 +61,33 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", "position", F.col("journey_length").alias("n_turns"), "role", "text")
 
 
+def _without_marks(text: Column, marks: tuple[str, ...]) -> Column:
+    """``text`` with a backslash after the first character of each mark, so that it can't begin or end a turn.
+
+    One that has backslashes there already gets one more, so taking one off gives the text back.
+    """
+    for mark in marks:
+        text = F.regexp_replace(text, F.lit(re.escape(mark[0]) + r"(\\*)" + re.escape(mark[1:])),
+                                F.lit(_literal(mark[0] + "\\") + "$1" + _literal(mark[1:])))
+    return text
+
+
+def _literal(text: str) -> str:
+    """``text`` as the replacement of a regular expression."""
+    return text.replace("\\", "\\\\").replace("$", "\\$")
+
+
 def render(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>",
-           turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+           turns_per_row: int | None = None) -> DataFrame:
     """Conversations as text: ``conv_id``, ``part``, ``n_turns`` and ``text``.
 
-    A conversation is one row, ``part`` 0; one of more than ``turns_per_row``
-    turns goes on in further parts, which joined in order give its whole text. A
-    missing role is written as ``user``, a missing text as empty.
+    A conversation is one row, ``part`` 0. With ``turns_per_row``, a longer one goes on in further parts, which joined
+    in order give its whole text. A missing role is written as ``user``, a missing text as empty. Where a role or
+    text holds ``start`` or ``end`` itself, a backslash follows the mark's first character.
     """
-    piece = F.concat(F.lit(start), F.coalesce("role", F.lit("user")), F.lit("\n"),
-                     F.coalesce("text", F.lit("")), F.lit(end + "\n"))
-    part = F.floor((F.col("position") - 1) / turns_per_row).cast("int")
+    role, text = (_without_marks(F.coalesce(c, F.lit(other)), (start, end)) for c, other in (("role", "user"), ("text", "")))
+    piece = F.concat(F.lit(start), role, F.lit("\n"), text, F.lit(end + "\n"))
+    part = F.floor((F.col("position") - 1) / turns_per_row).cast("int") if turns_per_row else F.lit(0)
     return (turns.groupBy("conv_id", part.alias("part"))
             .agg(F.first("n_turns").alias("n_turns"),
                  F.sort_array(F.collect_list(F.struct("position", piece.alias("piece")))).alias("_pieces"))
