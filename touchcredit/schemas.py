@@ -104,3 +104,10 @@ SCHEMAS[HOURLY_RESPONSES] = _struct(
     ("rejected", T.LongType()),
 )
 SCHEMAS[INPUT_QUARANTINE] = _struct(("table_name", _S), ("reason", _S), ("row", _S))
+
+# Kept by the retargeting stream: the audience, and one row per user to keep it current.
+AUDIENCE = "retargeting_audience"
+AUDIENCE_STATE = "retargeting_users"
+_INTENT = (("user_id", _S), ("session_id", _S), ("channel_name", _S), ("intent_at", T.TimestampNTZType()), ("intents", T.LongType()))
+SCHEMAS[AUDIENCE] = _struct(*_INTENT)
+SCHEMAS[AUDIENCE_STATE] = _struct(*_INTENT, ("last_seen", T.TimestampNTZType()))
