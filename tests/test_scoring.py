@@ -46,6 +46,27 @@ def test_results_of_earlier_rounds_are_kept(spark, scratch_dir, monkeypatch):
     assert len(open(f"{scratch_dir}/log").readlines()) == 42
 
 
+class FailsFirst:
+    """Fails on every request's first call."""
+
+    def __init__(self):
+        self.seen = set()
+
+    def __call__(self, request):
+        if request not in self.seen:
+            self.seen.add(request)
+            raise ConnectionError
+        return "{}"
+
+
+def test_requests_that_wait_for_a_retry_do_not_hold_up_others(spark):
+    requests = spark.createDataFrame([(i, str(i)) for i in range(1, 41)], "batch_id int, request string")
+    begun = time.monotonic()
+    rows = score_batches(requests, FailsFirst(), retry_delay=2.0, concurrency=1).collect()
+    assert [r.attempts for r in rows] == [2] * 40 and {r.body for r in rows} == {"{}"}
+    assert time.monotonic() - begun < 40  # one after the other they would wait for 80 seconds
+
+
 def scorer(*answers):
     calls, script = [], iter(answers)
 
