@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.fixtures import frames
-from touchcredit.operators.paths import removal_effect_attribution
+from touchcredit.operators import paths as chains
+from touchcredit.operators.paths import removal_effect_attribution, removal_effects
 
 
 def rows(seed):
@@ -74,3 +75,16 @@ def test_no_orders_give_no_effects(spark):
     s, _, c, _ = frames(spark, conversions=[])
     assert {(r.removal_effect, r.orders, r.revenue) for r in removal_effect_attribution(s, c).collect()} == {(0.0, 0.0, 0.0)}
     assert removal_effect_attribution(s.limit(0), c).count() == 0
+
+
+def test_many_single_campaigns_fit_in_one_chain(monkeypatch):
+    # Made-up chain: 6,000 campaigns between two channels, some of them one after the other.
+    steps = [(None, "A", None, 50), ("A", "B", None, 20), ("B", None, "order", 30), ("A", None, "nothing", 9), ("B", "A", None, 5)]
+    for n in range(6000):
+        steps += [("A", f"c{n}", None, 1), (f"c{n}", f"c{n + 1}" if n % 3 == 0 else "B", None, 1), (f"c{n}", None, "order", n % 2)]
+    steps = [s for s in steps if s[3]]
+    assert len(removal_effects(steps)) == 6002
+    few = [s for s in steps if not any(str(x).startswith("c") and int(x[1:]) > 60 for x in s[:2])]
+    taken_out = removal_effects(few)
+    monkeypatch.setattr(chains, "FEW_NEIGHBOURS", -1)
+    assert taken_out == pytest.approx(removal_effects(few), abs=1e-12)

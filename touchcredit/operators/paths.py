@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.journeys import conversion_moments, conversion_revenue, session_moments
 from touchcredit.operators.labels import unify_channel_labels
-from touchcredit.operators.ordering import PIECE, journey_scan, previous_rows, with_journey_positions
+from touchcredit.operators.ordering import CUT, journey_scan, previous_rows, with_journey_positions
 from touchcredit.session import materialize
 
 START, ORDER, NOTHING = "start", "order", "nothing"
-# The chain is solved as a dense matrix on one machine; 5,000 channels take about 200 MB.
+# The chain is solved on one machine. Channels with few neighbours are taken out of it one by one, and what is left is a
+# dense matrix; 5,000 channels take about 200 MB.
 MAX_CHANNELS = 5_000
+FEW_NEIGHBOURS = 200
 
 
 def user_timelines(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def path_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     rows = user_timelines(sessions, conversions)
     rows = journey_scan(rows, {"_orders": F.col("kind").cast("long"), "_visits": 1 - F.col("kind").cast("long")})
     visits = rows.where("kind = 0").select(
-        *PIECE, "position", F.struct("channel_name", (F.col("_orders_total") - F.col("_orders_upto")).alias("orders")).alias("here"),
+        *CUT, "position", F.struct("channel_name", (F.col("_orders_total") - F.col("_orders_upto")).alias("orders")).alias("here"),
         (F.col("_visits_upto") == F.col("_visits_total")).alias("is_last"))
     visits = previous_rows(visits, "conv_id", ["position"], F.col("here"))
 
@@ -107,53 +109,116 @@ def path_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         F.sum("steps").alias("steps"))
 
 
-def removal_effects(steps: list[tuple[str | None, str | None, str | None, int]]) -> dict[str, float]:
+def _may_order(moves: dict, order: dict) -> set:
+    """Channels from which an order can be reached."""
+    before = {}
+    for i, row in moves.items():
+        for j in row:
+            before.setdefault(j, []).append(i)
+    found = {i for i, x in order.items() if x > 0}
+    todo = list(found)
+    while todo:
+        new = set(before.get(todo.pop(), ())) - found
+        found |= new
+        todo += new
+    return found
+
+
+def removal_effects(steps: list[tuple]) -> dict:
     """The removal effect of every channel in a chain of steps, as given by :func:`path_steps`.
 
     One solution serves all channels: without a channel, exactly those orders are lost whose
     paths ever reach it, and that chance times the chance of an order from there is their part.
+
+    Most of very many channels, such as single campaigns, have few neighbours. Such a channel is taken out by joining the
+    steps into it to those out of it, and its own values follow from those of its neighbours at the end.
     """
-    names = sorted({x for s in steps for x in s[:2] if x is not None})
-    at = {name: i for i, name in enumerate(names)}
-    n = len(names)
-    moves, first, order, total = np.zeros((n, n)), np.zeros(n), np.zeros(n), np.zeros(n)
+    total, moves, order, start = {}, {}, {}, {}
+    for source, target, _, k in steps:
+        for c in (source, target):
+            if c is not None:
+                moves.setdefault(c, {}), order.setdefault(c, 0.0), start.setdefault(c, 0.0)
+        total[source] = total.get(source, 0) + k
     for source, target, end, k in steps:
         if source is None:
-            first[at[target]] += k
-            continue
-        total[at[source]] += k
-        if target is not None:
-            moves[at[source], at[target]] += k
+            start[target] += k / total[None]
+        elif target is not None:
+            moves[source][target] = moves[source].get(target, 0.0) + k / total[source]
         elif end == ORDER:
-            order[at[source]] += k
-    leads = order > 0  # channels from which an order can be reached
-    while (more := leads | (moves[:, leads] > 0).any(axis=1)).sum() > leads.sum():
-        leads = more
-    if not leads.any():
-        return dict.fromkeys(names, 0.0)
-    visits = np.linalg.inv(np.eye(n) - moves / total[:, None])  # from each channel to each channel
-    ends = visits @ (order / total)
-    start = first / first.sum()
-    reached = start @ visits / np.diag(visits)
-    effects = np.where(leads, reached * ends / (start @ ends), 0.0)
-    return dict(zip(names, effects.tolist()))
+            order[source] += k / total[source]
+    leads, first = _may_order(moves, order), dict(start)
+    if not leads:
+        return dict.fromkeys(moves, 0.0)
+
+    near = {c: set() for c in moves}
+    for i, row in moves.items():
+        for j in row:
+            if i != j:
+                near[i].add(j)
+                near[j].add(i)
+    taken = []
+    for c in sorted(moves, key=lambda c: len(near[c])):
+        around = list(near[c])
+        if len(around) > FEW_NEIGHBOURS:
+            continue
+        stay = 1 / (1 - moves[c].get(c, 0.0))
+        into = np.array([moves[i].pop(c, 0.0) for i in around])
+        out = np.array([moves[c].get(j, 0.0) for j in around])
+        for i, x in zip(around, into.tolist()):
+            near[i].discard(c)
+            near[i].update(j for j in around if j != i)
+            order[i] += x * stay * order[c]
+            if x:
+                for j, y in zip(around, out.tolist()):
+                    if y:
+                        moves[i][j] = moves[i].get(j, 0.0) + x * stay * y
+        for j, y in zip(around, out.tolist()):
+            start[j] += start[c] * stay * y
+        taken.append((c, around, into, out, stay))
+        del near[c]
+
+    rest = list(near)
+    if len(rest) > MAX_CHANNELS:
+        raise ValueError(f"{len(rest)} channels with many neighbours are too many for one matrix; unify their labels first")
+    at = {c: i for i, c in enumerate(rest)}
+    dense = np.eye(len(rest))
+    for c in rest:
+        for j, x in moves[c].items():
+            dense[at[c], at[j]] -= x
+    inverse = np.linalg.inv(dense)  # visits from each channel to each channel
+    visits = {c: dict(zip(rest, row)) for c, row in zip(rest, inverse.tolist())}
+    ends = dict(zip(rest, (inverse @ np.array([order[c] for c in rest])).tolist()))
+    reached = dict(zip(rest, (np.array([start[c] for c in rest]) @ inverse).tolist()))
+    for c, around, into, out, stay in reversed(taken):
+        among = np.array([[visits[i][j] for j in around] for i in around]).reshape(len(around), len(around))
+        away, back = stay * (out @ among), stay * (among @ into)
+        visits[c] = dict(zip(around, away.tolist())) | {c: stay * (1 + float(away @ into))}
+        for i, x in zip(around, back.tolist()):
+            visits[i][c] = x
+        ends[c] = stay * (order[c] + sum(y * ends[j] for j, y in zip(around, out.tolist())))
+        reached[c] = stay * (start[c] + sum(reached[i] * x for i, x in zip(around, into.tolist())))
+    chance = sum(x * ends[c] for c, x in first.items())
+    return {c: reached[c] / visits[c][c] * ends[c] / chance if c in leads else 0.0 for c in moves}
 
 
 def removal_effect_attribution(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per channel: ``removal_effect``, and the ``orders`` and ``revenue`` of all journeys, split in its proportion.
 
-    The channels are counted first; more than ``MAX_CHANNELS`` stop the job. Unify their labels then, or cut
-    off campaign names.
+    Any number of channels may have few neighbours in the paths. More than ``MAX_CHANNELS`` others stop the job.
+    Unify their labels then, or cut off campaign names.
     """
     steps = materialize(path_steps(sessions, conversions))
-    channels = steps.where("target IS NOT NULL").select("target").distinct().count()
-    if channels > MAX_CHANNELS:
-        raise ValueError(f"{channels} channels are too many for one matrix; unify their labels first")
-    effects = removal_effects([tuple(s) for s in steps.collect()])
+    # Labels can be long, so the chain is made of numbers.
+    names = materialize(steps.where("target IS NOT NULL").select(F.col("target").alias("channel_name")).distinct()
+                        .withColumn("channel", F.monotonically_increasing_id()))
+    numbered = steps
+    for side in ("source", "target"):
+        numbered = numbered.join(names.select(F.col("channel_name").alias(side), F.col("channel").alias(f"_{side}")), side, "left")
+    effects = removal_effects([tuple(s) for s in numbered.select("_source", "_target", "end", "steps").collect()])
     total = sum(effects.values()) or 1.0
     rows = sessions.sparkSession.createDataFrame(
-        [(c, e, e / total) for c, e in effects.items()], "channel_name string, removal_effect double, part double")
+        [(c, e, e / total) for c, e in effects.items()], "channel long, removal_effect double, part double")
     orders = conversion_revenue(conversions, sessions).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
-    return rows.crossJoin(F.broadcast(orders)).select(
+    return rows.join(names, "channel").crossJoin(F.broadcast(orders)).select(
         "channel_name", "removal_effect", (F.col("part") * F.col("n")).alias("orders"),
         (F.col("part") * F.coalesce("revenue", F.lit(0.0))).alias("revenue"))
