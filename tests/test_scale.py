@@ -97,6 +97,28 @@ def test_model_does_not_depend_on_partitioning(spark):
     assert all(abs(v - 1.0) < 1e-9 for v in per_order.values())
 
 
+def test_the_model_writes_journey_rows_once(spark, monkeypatch):
+    written, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def counted(df, *args, **options):
+        out = checkpoint(df, *args, **options)
+        written.append(out.count())
+        return out
+
+    i = Inputs(spark, oracle.data_dir("sf0.001"))
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    rows = i.model_rows.count()
+    assert sum(n >= rows for n in written) == 1
+
+
+def test_an_audit_of_nulls_moves_marks_instead_of_values(spark):
+    i = Inputs(spark, oracle.data_dir("sf0.001"))
+    whole, marks = (J.raw_journeys(i.as_stored("conversions"), i.as_stored("session_sources"), marks=m) for m in (False, True))
+    assert dict(marks.dtypes)["channel_name"] == "boolean" and whole.columns == marks.columns
+    nulls = [F.count_if(F.col(c).isNull()) for c in whole.columns]
+    assert whole.agg(*nulls).first() == marks.agg(*nulls).first()
+
+
 def test_global_offsets_number_rows_in_order(spark):
     df = spark.range(1000).select(F.format_string("k%04d", (F.col("id") * 7919) % 1000).alias("k"), F.lit(2).alias("w"))
     got = sorted((r.k, r.offset) for r in global_offsets(df, ["k"], "w").collect())

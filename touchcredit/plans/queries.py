@@ -106,7 +106,7 @@ def attach_session_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def journey_null_audit(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    audit = A.journey_null_audit(J.raw_journeys(i.as_stored(CONVERSIONS), i.as_stored(SESSION_SOURCES)))
+    audit = A.journey_null_audit(J.raw_journeys(i.as_stored(CONVERSIONS), i.as_stored(SESSION_SOURCES), marks=True))
     A.log_null_audit(audit)
     return audit
 
