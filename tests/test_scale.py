@@ -1,5 +1,6 @@
 """Skew handling and plan shape: results must not depend on how work is split."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -7,8 +8,10 @@ from tests import oracle
 from touchcredit.operators import journeys as J
 from touchcredit.operators.model import phase_shares, redistribute
 from touchcredit.operators.ordering import global_offsets, with_journey_positions
+from touchcredit.operators.touchpoints import position_journeys
 from touchcredit.plans.inputs import Inputs
 from touchcredit.schemas import JOURNEY_ORDER
+from touchcredit.sources import conform
 
 
 def _sorted(df, cols):
@@ -108,7 +111,43 @@ def test_the_model_writes_journey_rows_once(spark, monkeypatch):
     i = Inputs(spark, oracle.data_dir("sf0.001"))
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
     rows = i.model_rows.count()
-    assert sum(n >= rows for n in written) == 1
+    assert sum(n >= rows for n in written) == 0
+
+
+def test_the_model_leaves_journeys_in_the_tasks_of_their_join(spark):
+    i = Inputs(spark, oracle.data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        journeys, model = i.model_journeys(), i.model_rows
+        assert _plan(model).count("hashpartitioning") == _plan(journeys).count("hashpartitioning") > 0
+        assert "rangepartitioning" not in _plan(model)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_model_credits_journeys_that_the_join_has_cut(spark):
+    i = Inputs(spark, oracle.data_dir("sf0.001"))
+    cut = J.build_journeys(i.conversions, i.sessions, None, hot_user_pairs=5, in_tasks=True)
+    assert cut.where("_spread").count() > 0 and cut.where("NOT _spread").count() > 0
+    assert cut.groupBy("conv_id").agg(F.countDistinct("_task").alias("n")).where("n > 1").count() > 0
+    cols = ["conv_id", "session_id", "position", "journey_length", "conversion", "ihc"]
+    got, want = (_sorted(redistribute(phase_shares(position_journeys(rows))), cols) for rows in (cut, i.touchpoint_rows()))
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert all(abs(a[5] - b[5]) < 1e-12 for a, b in zip(got, want))
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_kept_tables_conform_like_others(spark, monkeypatch, few):
+    monkeypatch.setattr(conform, "FEW_KEYS", few)
+    raw = spark.createDataFrame(
+        [("a", 1.0), ("a", 1.0), ("b", 1.0), ("b", 2.0), ("b", 2.0), ("c", None), ("c", None), (None, 3.0)],
+        "session_id string, cost double")
+    for keep in (False, True):
+        kept, aside = conform.conform_session_costs(raw, keep)
+        assert sorted(map(tuple, kept.collect())) == [("a", 1.0), ("c", None)]
+        assert sorted(map(tuple, aside.collect()), key=str) == [
+            ("b", 1.0, "conflicting_key"), ("b", 2.0, "conflicting_key"), (None, 3.0, "null_column")]
 
 
 def test_an_audit_of_nulls_moves_marks_instead_of_values(spark):
