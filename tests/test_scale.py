@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import oracle
 from touchcredit.operators import journeys as J
+from touchcredit.operators import responses as S
 from touchcredit.operators.model import phase_shares, redistribute
 from touchcredit.operators.ordering import global_offsets, with_journey_positions
 from touchcredit.operators.touchpoints import position_journeys
@@ -181,3 +182,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(conv_date), GreaterThanOrEqual(conv_date,2026-12-01)" in plan
     report = i.raw("session_sources").select("channel_name")
     assert "ReadSchema: struct<channel_name:string>" in _plan(report)
+
+
+def test_bodies_are_parsed_once(spark):
+    flat = S.flatten_responses(Inputs(spark, oracle.data_dir("sf0.001")).responses)
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
