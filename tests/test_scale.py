@@ -10,6 +10,7 @@ from touchcredit.operators import responses as S
 from touchcredit.operators.model import phase_shares, redistribute
 from touchcredit.operators.ordering import global_offsets, with_journey_positions
 from touchcredit.operators.touchpoints import position_journeys
+from touchcredit.plans import inputs
 from touchcredit.plans.inputs import Inputs
 from touchcredit.schemas import JOURNEY_ORDER
 from touchcredit.sources import conform
@@ -187,3 +188,14 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_bodies_are_parsed_once(spark):
     flat = S.flatten_responses(Inputs(spark, oracle.data_dir("sf0.001")).responses)
     assert flat._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
+def test_journeys_of_some_orders_move_only_their_buyers_sessions(spark, monkeypatch):
+    i = Inputs(spark, oracle.data_dir("sf0.001"))
+    some = i.conversions.where("pmod(hash(conv_id), 10) = 0").select("conv_id")
+    few = i.journeys(only=some)
+    monkeypatch.setattr(inputs, "FEW_USERS", 0)
+    many = i.journeys(only=some)
+    assert "LeftSemi" in _plan(few) and "LeftSemi" not in _plan(many)
+    cols = ["conv_id", "session_id", "cost"]
+    assert _sorted(few, cols) == _sorted(many, cols) != []
