@@ -16,3 +16,9 @@ def test_the_most_used_spelling_wins(spark):
     out = {r.channel_name: (r.unified_name, r.sessions) for r in unify_channel_labels(frames(spark, sessions=rows)[0]).collect()}
     names = {"SEO - Brand": "seo brand", "SEO–Brand": "seo brand", "b": "B"}
     assert out == {label: (names.get(label, label), n) for label, n in counts.items()}
+
+
+def test_cores_are_worked_out_once_for_all_uses(spark):
+    rows = [("s1", "u", "2026-11-01", "10:00", "SEO", 0, 0, 0)]
+    names = unify_channel_labels(frames(spark, sessions=rows)[0])
+    assert "ArrowEvalPython" not in names._jdf.queryExecution().optimizedPlan().toString()

@@ -88,3 +88,12 @@ def test_many_single_campaigns_fit_in_one_chain(monkeypatch):
     taken_out = removal_effects(few)
     monkeypatch.setattr(chains, "FEW_NEIGHBOURS", -1)
     assert taken_out == pytest.approx(removal_effects(few), abs=1e-12)
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_paths_do_not_depend_on_the_number_of_labels(spark, monkeypatch, few):
+    monkeypatch.setattr(chains, "FEW_LABELS", few)
+    sessions = [(f"s{k}", "u", f"2026-11-0{k}", "10:00", label, 0, 0, 0) for k, label in enumerate(("A", "a", "B", "A"), 1)]
+    sessions, _, orders, _ = frames(spark, sessions=sessions, conversions=[("c", "u", "2026-11-05", "10:00", 3.0)])
+    assert [(r.path, r.orders, r.revenue, r.sessions) for r in chains.conversion_paths(sessions, orders).collect()] == [
+        (["A", "B", "A"], 1, 3.0, 4)]

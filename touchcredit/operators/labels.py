@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchcredit.session import materialize
+
 
 def label_core(label: str) -> str:
     """Letters and digits of a label in decomposed, case-folded form."""
@@ -33,7 +35,8 @@ def unify_channel_labels(sessions: DataFrame) -> DataFrame:
     A label without letters and digits is a channel of its own. Cores are worked out
     once per distinct label.
     """
-    labels = sessions.groupBy("channel_name").agg(F.count(F.lit(1)).alias("sessions")).withColumn("_core", _core("channel_name"))
+    labels = materialize(sessions.groupBy("channel_name").agg(F.count(F.lit(1)).alias("sessions")))
+    labels = materialize(labels.withColumn("_core", _core("channel_name")))
     labels = labels.withColumn("_own", F.when(F.col("_core") == "", F.col("channel_name")).otherwise(F.lit("")))
     channel = ["_core", "_own"]
     best = F.min(F.struct(-F.col("sessions"), F.col("channel_name").alias("name")))["name"]

@@ -28,6 +28,7 @@ START, ORDER, NOTHING = "start", "order", "nothing"
 # dense matrix; 5,000 channels take about 200 MB.
 MAX_CHANNELS = 5_000
 FEW_NEIGHBOURS = 200
+FEW_LABELS = 100_000  # channel labels that are sent to all tasks
 
 
 def user_timelines(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def conversion_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     Orders between the same two steps of a user share a path, so they are added up before it is
     written out. A path is one value, however long: a user's steps up to the last order must fit in a row.
     """
-    names = unify_channel_labels(sessions).select("channel_name", "unified_name")
+    names = materialize(unify_channel_labels(sessions).select("channel_name", "unified_name"))
+    if names.count() <= FEW_LABELS:  # else all sessions of a channel meet in one task
+        names = F.broadcast(names)
     named = sessions.join(names, "channel_name").withColumn("channel_name", F.col("unified_name"))
     rows = user_timelines(named, conversions)
     visits = previous_rows(rows.where("kind = 0"), "conv_id", ["position"], F.col("channel_name"))
