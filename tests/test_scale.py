@@ -1,5 +1,7 @@
 """Skew handling and plan shape: results must not depend on how work is split."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -152,6 +154,39 @@ def test_kept_tables_conform_like_others(spark, monkeypatch, few):
             ("b", 1.0, "conflicting_key"), ("b", 2.0, "conflicting_key"), (None, 3.0, "null_column")]
 
 
+def test_tables_read_several_times_are_not_written_for_it(spark, monkeypatch):
+    written, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def counted(df, *args, **options):
+        out = checkpoint(df, *args, **options)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    i = Inputs(spark, oracle.data_dir("sf0.001"), keep=True)
+    rows = i.sessions.count()
+    assert i.costs.count() and i.credit.count()
+    assert sum(written) < rows / 10
+
+
+@pytest.mark.parametrize("keep", [False, True])
+def test_a_missing_cost_conflicts_with_a_known_one(spark, keep):
+    costs = [("a", None), ("a", None), ("b", None), ("b", 1.0), ("c", 1.0), ("c", 1.0), ("d", 1.0), ("d", 2.0), ("e", 3.0)]
+    out = conform.conform_session_costs(spark.createDataFrame(costs, "session_id string, cost double"), keep)
+    assert _sorted(out.kept, ["session_id"]) == [("a",), ("c",), ("e",)]
+    assert {tuple(r) for r in out.kept.collect()} == {("a", None), ("c", 1.0), ("e", 3.0)}
+    conflicts = {(b, c, "conflicting_key") for b, c in [("b", None), ("b", 1.0), ("d", 1.0), ("d", 2.0)]}
+    assert {tuple(r) for r in out.quarantine.collect()} == conflicts
+
+
+def test_visits_after_a_period_are_not_read(spark):
+    i = Inputs(spark, oracle.data_dir("sf0.001"), keep=True)
+    rows = i.journeys("2026-11-01", "2026-11-10", costs=False)
+    assert re.search(r"event_date#\d+ <= 2026-11-10", _plan(rows))
+    every = i.journeys(costs=False).where("conv_date BETWEEN '2026-11-01' AND '2026-11-10'")
+    assert _sorted(rows, ["conv_id", "session_id"]) == _sorted(every, ["conv_id", "session_id"]) != []
+
+
 def test_an_audit_of_nulls_moves_marks_instead_of_values(spark):
     i = Inputs(spark, oracle.data_dir("sf0.001"))
     whole, marks = (J.raw_journeys(i.as_stored("conversions"), i.as_stored("session_sources"), marks=m) for m in (False, True))
